@@ -530,3 +530,26 @@ def sql_chain_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def as_text_table(df: DataFrame) -> DataFrame:
     return as_text(df)
+
+
+# ----------------------------------------------------------------------------- matching
+
+
+def fuzzy_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    from recordforge.operators.fuzzy import match_pairs
+
+    return match_pairs(deduplicated(spark, tables))
+
+
+def fuzzy_entity_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    from recordforge.operators.fuzzy import clusters, match_pairs
+
+    d = deduplicated(spark, tables)
+    return clusters(d, match_pairs(d))
+
+
+def match_model_train(spark: SparkSession, tables: str) -> DataFrame:
+    from recordforge.operators.model import train_out_of_fold
+
+    labels = spark.read.parquet(f"{tables}/match_labels.parquet")
+    return train_out_of_fold(labels, cleaned(spark, tables))
