@@ -159,15 +159,18 @@ def raw_pass(
     text_fields = [c for c in fields if isinstance(raw.schema[c].dataType, T.StringType)]
     pre = raw.withColumns({f"__raw_{c}": F.col(c) for c in text_fields})
     step = trim_to_null(pre, fields)
+    # Cells blanked by trimming, fixed now: later steps may fill the same column again.
+    step = step.withColumn(
+        "__nulled",
+        sum_of([(F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull()).cast("int") for c in text_fields]),
+    )
     date_cols = list((date_formats or {"IncorporationDate": 0, "LastUpdate": 0}).keys())
     step = step.withColumns({f"__txt_{c}": F.col(c) for c in date_cols})
     step = parse_dates(step, date_formats)
     aggs = [F.count("*").alias("total_count")]
     aggs += [F.count(F.col(f"__raw_{c}" if c in text_fields else c)).alias(f"raw__{c}") for c in profile_columns]
     aggs += [
-        sum_of([F.count_if(F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull()) for c in text_fields]).alias(
-            "null_handling"
-        ),
+        F.coalesce(F.sum("__nulled"), F.lit(0)).alias("null_handling"),
         sum_of(
             [
                 F.count_if(
