@@ -214,18 +214,21 @@ def min_of_following(
 ) -> DataFrame:
     """Add ``out_col``: the minimum ``value_col`` over rows of the same group whose ``order_col`` is greater.
 
-    NULL when no such row exists.  ``order_col`` must be non-NULL.
+    NULL when no such row exists.  Rows are first reduced to one per
+    (group, order value) by a partial aggregate, so copies collapse before the
+    scan and every scanned key is unique; the answers join back null-safely.
     """
-    s = _sorted_partitions(df, group_cols, [F.col(order_col).asc()])
+    keys = df.groupBy(*group_cols, order_col).agg(F.min(value_col).alias("__vmin"))
+    s = _sorted_partitions(keys, group_cols, [F.col(order_col).asc()])
     value_type = df.schema[value_col].dataType
     out_schema = T.StructType(
         s.schema.fields + [T.StructField(_GIX, T.LongType()), T.StructField(out_col, value_type)]
     )
-    local = s.mapInPandas(lambda it: _local_following_min(it, order_col, value_col, out_col), out_schema)
+    local = s.mapInPandas(lambda it: _local_following_min(it, order_col, "__vmin", out_col), out_schema)
     summary_schema = T.StructType(
         [f for f in _SUMMARY_SCHEMA.fields if f.name != "stat"] + [T.StructField("stat", value_type)]
     )
-    summary = s.mapInPandas(lambda it: _min_summary(it, value_col), summary_schema)
+    summary = s.mapInPandas(lambda it: _min_summary(it, "__vmin"), summary_schema)
     w = (
         Window.partitionBy(_GKEY)
         .orderBy(_PID, F.when(F.col("role") == "first", 0).otherwise(1))
@@ -238,7 +241,12 @@ def min_of_following(
         .select(_PID, _GIX, "__carry")
     )
     # At most one row per partition: a proven size bound for the broadcast.
-    joined = local.join(F.broadcast(carries), [_PID, _GIX], "left")
-    return joined.withColumn(out_col, F.least(F.col(out_col), F.col("__carry"))).drop(
-        "__carry", _GKEY, _TIE, _PID, _GIX
+    answers = (
+        local.join(F.broadcast(carries), [_PID, _GIX], "left")
+        .select(
+            *[F.col(c).alias(f"__k_{c}") for c in (*group_cols, order_col)],
+            F.least(F.col(out_col), F.col("__carry")).alias(out_col),
+        )
     )
+    cond = [df[c].eqNullSafe(answers[f"__k_{c}"]) for c in (*group_cols, order_col)]
+    return df.join(answers, cond, "left").drop(*[f"__k_{c}" for c in (*group_cols, order_col)])
