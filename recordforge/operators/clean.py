@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from recordforge import entity
 from recordforge.functions.dates import parse_date, render_date
 from recordforge.functions.text import trim_to_null as trim_to_null_expr
-from recordforge.operators.lookup import map_values
+from recordforge.operators.lookup import Lookups, apply_literal_steps, map_values
 
 
 def trim_to_null(df: DataFrame, columns: Sequence[str] = entity.FIELDS) -> DataFrame:
@@ -96,7 +96,7 @@ def clean_email(df: DataFrame, column: str = "ContactEmail", pattern: str = enti
 
 def clean(
     df: DataFrame,
-    value_map: DataFrame,
+    value_map: DataFrame | Lookups,
     fields: Sequence[str] = entity.FIELDS,
     date_formats: dict[str, Sequence[str]] | None = None,
     century_start: int = entity.CENTURY_START,
@@ -107,8 +107,11 @@ def clean(
     """Trim, parse dates, apply the lookups in order, then clean emails."""
     out = trim_to_null(df, fields)
     out = parse_dates(out, date_formats, century_start)
-    for field, source, target in lookup_steps:
-        out = map_values(out, value_map, field, source, target)
+    if isinstance(value_map, Lookups) and value_map.maps is not None:
+        out = apply_literal_steps(out, value_map, lookup_steps)
+    else:
+        for field, source, target in lookup_steps:
+            out = map_values(out, value_map, field, source, target)
     if email_column:
         out = clean_email(out, email_column, email_pattern)
     return out

@@ -1,20 +1,96 @@
 """Case-insensitive, many-to-one value lookups against a lookup table.
 
 A lookup table has columns ``field``, ``alias`` and ``canonical``.  Aliases are
-matched on their upper-cased text.  The lookup side is aggregated to one row
-per key, so a join can never multiply input rows; two aliases of one field
-that collide ignoring case but map to different values fail the query.
+matched on their upper-cased text (upper-cased by Spark, as the probe is).
+Two aliases of one field that collide ignoring case but map to different
+values are an error.
 
-The join carries no broadcast hint: the lookup's size comes from the table's
-own statistics, so Spark broadcasts it while it is below
-``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join past it.
+Two ways to apply a lookup, with the same results:
+
+* ``Lookups`` (from ``load_lookups``): a small table is read once, behind a
+  row cap, and becomes literal maps that Spark folds into generated code: no
+  join, no shuffle, one projection for all fields.
+* A lookup ``DataFrame``: a left join on the key, with the lookup side
+  aggregated to one row per key so it can never multiply input rows.  The
+  join carries no broadcast hint; Spark broadcasts the lookup while its size
+  from the table statistics is below ``spark.sql.autoBroadcastJoinThreshold``
+  and shuffles past it.  ``load_lookups`` returns this form when the table is
+  over the cap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Largest lookup table turned into literal maps; a literal map is scanned per probe.
+MAX_LITERAL_ROWS = 512
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """A lookup table, and its literal maps when it is small enough."""
+
+    table: DataFrame
+    maps: dict[str, dict[str, str | None]] | None = field(default=None)
+
+    def literal(self, name: str) -> Column | None:
+        """The literal map of one field; None when this lookup uses the join form."""
+        if self.maps is None:
+            return None
+        entries = self.maps.get(name, {})
+        args = []
+        for k, v in sorted(entries.items()):
+            args += [F.lit(k), F.lit(v).cast("string")]
+        return F.create_map(*args).cast("map<string,string>") if args else None
+
+
+def load_lookups(value_map: DataFrame, max_literal_rows: int = MAX_LITERAL_ROWS) -> Lookups:
+    """Read a lookup table once; literal maps when it holds at most ``max_literal_rows`` rows."""
+    rows = (
+        value_map.select("field", F.upper("alias").alias("key"), "canonical")
+        .where(F.col("field").isNotNull() & F.col("key").isNotNull())
+        .limit(max_literal_rows + 1)
+        .collect()
+    )
+    if len(rows) > max_literal_rows:
+        return Lookups(value_map, None)
+    maps: dict[str, dict[str, str | None]] = {}
+    for r in rows:
+        known = maps.setdefault(r.field, {})
+        if r.key in known and known[r.key] != r.canonical:
+            raise ValueError(f"conflicting {r.field} aliases for key {r.key}")
+        known[r.key] = r.canonical
+    return Lookups(value_map, maps)
+
+
+def as_table(lookups: DataFrame | Lookups) -> DataFrame:
+    return lookups.table if isinstance(lookups, Lookups) else lookups
+
+
+def literal_lookup(m: Column, key: Column, target: Column) -> tuple[Column, Column]:
+    """(new target, hit) for a literal map probe."""
+    hit = F.coalesce(F.map_contains_key(m, key), F.lit(False))
+    return F.when(hit, F.try_element_at(m, key)).otherwise(target), hit
+
+
+def apply_literal_steps(
+    df: DataFrame, lookups: Lookups, steps: Sequence[tuple[str, str, str]]
+) -> DataFrame:
+    """Apply lookup steps as projections; steps that read an earlier step's target get their own."""
+    out, batch, written = df, {}, set()
+    for name, source, target in steps:
+        if source in written or target in batch:
+            out, batch, written = out.withColumns(batch), {}, set()
+        m = lookups.literal(name)
+        if m is not None:
+            batch[target] = literal_lookup(m, F.upper(F.col(source)), F.col(target))[0]
+            written.add(target)
+    return out.withColumns(batch) if batch else out
+
 
 def lookup_keys(value_map: DataFrame, field: str, prefix: str) -> DataFrame:
     """One row per upper-cased alias of ``field``: ``<prefix>key``, ``<prefix>value``, ``<prefix>hit``."""
@@ -70,12 +146,16 @@ def with_lookup(
 
 def map_values(
     df: DataFrame,
-    value_map: DataFrame,
+    value_map: DataFrame | Lookups,
     field: str,
     source: str,
     target: str,
 ) -> DataFrame:
     """Overwrite ``target`` with the canonical value of ``source`` on a hit; keep it on a miss."""
+    if isinstance(value_map, Lookups):
+        if value_map.maps is not None:
+            return apply_literal_steps(df, value_map, [(field, source, target)])
+        value_map = value_map.table
     prefix = f"__lk_{field}_"
     hit, val = F.col(f"{prefix}hit"), F.col(f"{prefix}value")
     out = with_lookup(df, value_map, field, source, prefix)
@@ -84,14 +164,21 @@ def map_values(
 
 def map_values_coalesced(
     df: DataFrame,
-    value_map: DataFrame,
+    value_map: DataFrame | Lookups,
     field: str,
     sources: list[str],
     output: str,
 ) -> DataFrame:
     """Resolve ``output`` from the first non-NULL of ``sources``; a miss gives the key upper-cased."""
+    key = F.coalesce(*[F.col(s) for s in sources])
+    if isinstance(value_map, Lookups):
+        if value_map.maps is not None:
+            m = value_map.literal(field)
+            if m is None:
+                return df.withColumn(output, F.upper(key))
+            return df.withColumn(output, literal_lookup(m, F.upper(key), F.upper(key))[0])
+        value_map = value_map.table
     prefix = f"__lkc_{field}_"
     hit, val = F.col(f"{prefix}hit"), F.col(f"{prefix}value")
-    key = F.coalesce(*[F.col(s) for s in sources])
     out = with_lookup(df, value_map, field, sources, prefix)
     return out.withColumn(output, F.when(hit, val).otherwise(F.upper(key))).drop(f"{prefix}value", f"{prefix}hit")

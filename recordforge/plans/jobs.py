@@ -23,7 +23,7 @@ from recordforge.operators import profile as P
 from recordforge.operators import registry as R
 from recordforge.operators import rules as V
 from recordforge.operators import target as T
-from recordforge.operators.lookup import with_lookup
+from recordforge.operators.lookup import Lookups, literal_lookup, load_lookups, with_lookup
 from recordforge.plans import batch
 from recordforge.plans.settings import PipelineSettings
 from recordforge.plans.sqlsteps import packaged_steps, sql_chain, sql_step
@@ -45,6 +45,11 @@ def value_map(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/value_map.parquet")
 
 
+def lookups(spark: SparkSession, tables: str) -> Lookups:
+    """The lookup table, as literal maps while it is small."""
+    return load_lookups(value_map(spark, tables))
+
+
 def registry(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/target_entities.parquet")
 
@@ -54,7 +59,7 @@ def trimmed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
-    return C.clean(extract(spark, tables), value_map(spark, tables))
+    return C.clean(extract(spark, tables), lookups(spark, tables))
 
 
 def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,7 +112,30 @@ def format_dates(spark: SparkSession, tables: str) -> DataFrame:
 def map_values(spark: SparkSession, tables: str) -> DataFrame:
     """Per row and lookup field: source, value before, value after and whether an alias matched."""
     t = trimmed(spark, tables)
-    vm = value_map(spark, tables)
+    lk = lookups(spark, tables)
+    if lk.maps is None:
+        return _map_values_by_join(t, lk.table)
+    cols = []
+    for field, source, target in entity.LOOKUP_STEPS:
+        m = lk.literal(field)
+        if m is None:
+            after, hit = F.col(target), F.lit(False)
+        else:
+            after, hit = literal_lookup(m, F.upper(F.col(source)), F.col(target))
+        cols.append(
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col(source).alias("source_value"),
+                F.col(target).alias("before_value"),
+                after.alias("after_value"),
+                hit.alias("hit"),
+            )
+        )
+    # One row per input row and field, from one pass over the input.
+    return t.select(*PROV, entity.ID, F.explode(F.array(*cols)).alias("__m")).select(*PROV, entity.ID, "__m.*")
+
+
+def _map_values_by_join(t: DataFrame, vm: DataFrame) -> DataFrame:
     parts = []
     for field, source, target in entity.LOOKUP_STEPS:
         pre = f"__lk_{field}_"
@@ -131,26 +159,26 @@ def map_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def standardize_country(spark: SparkSession, tables: str) -> DataFrame:
-    return C.standardize_country(trimmed(spark, tables), value_map(spark, tables))
+    return C.standardize_country(trimmed(spark, tables), lookups(spark, tables))
 
 
 def standardize_state(spark: SparkSession, tables: str) -> DataFrame:
-    return C.standardize_state(trimmed(spark, tables), value_map(spark, tables))
+    return C.standardize_state(trimmed(spark, tables), lookups(spark, tables))
 
 
 def standardize_status(spark: SparkSession, tables: str) -> DataFrame:
-    return C.standardize_status(trimmed(spark, tables), value_map(spark, tables))
+    return C.standardize_status(trimmed(spark, tables), lookups(spark, tables))
 
 
 def standardize_industry(spark: SparkSession, tables: str) -> DataFrame:
-    return C.standardize_industry(trimmed(spark, tables), value_map(spark, tables))
+    return C.standardize_industry(trimmed(spark, tables), lookups(spark, tables))
 
 
 def map_values_coalesced(spark: SparkSession, tables: str) -> DataFrame:
     from recordforge.operators.lookup import map_values_coalesced as coalesced
 
     t = trimmed(spark, tables)
-    out = coalesced(t, value_map(spark, tables), "country", ["CountryCode", "Country"], "country_resolved")
+    out = coalesced(t, lookups(spark, tables), "country", ["CountryCode", "Country"], "country_resolved")
     return out.select(*PROV, entity.ID, "Country", "CountryCode", "country_resolved")
 
 
@@ -314,7 +342,7 @@ def profile_missing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fix_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return M.fix_counts(extract(spark, tables), value_map(spark, tables))
+    return M.fix_counts(extract(spark, tables), lookups(spark, tables))
 
 
 def before_after(spark: SparkSession, tables: str) -> DataFrame:
@@ -424,7 +452,7 @@ def registry_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def _run(spark: SparkSession, tables: str, name: str, settings: PipelineSettings | None = None, **kw) -> batch.RunOutputs:
     return batch.run(
-        spark, extract(spark, tables), value_map(spark, tables), run_folder(spark, name), now(), settings, **kw
+        spark, extract(spark, tables), lookups(spark, tables), run_folder(spark, name), now(), settings, **kw
     )
 
 
@@ -462,7 +490,7 @@ def load_pending_files(spark: SparkSession, tables: str) -> DataFrame:
     log = spark.read.parquet(f"{tables}/load_log.parquet")
     out = run_folder(spark, "load_pending_files")
     return load_pending(
-        spark, extract(spark, tables), value_map(spark, tables), log, out, f"{out}/load_log", now()
+        spark, extract(spark, tables), lookups(spark, tables), log, out, f"{out}/load_log", now()
     ).loaded
 
 
