@@ -25,6 +25,7 @@ from recordforge.functions.text import is_present
 from recordforge.operators.ordered import rank_in_groups
 
 KIND, VALUE, SOLO = "__key_kind", "__key_value", "__solo"
+SCORE, NLEN = "__score", "__name_length"
 
 
 def completeness_score(df: DataFrame, fields: Sequence[str] = entity.SCORE_FIELDS) -> Column:
@@ -58,9 +59,9 @@ def survivor_order(
     have a deterministic survivor; rows equal in all of these are exact copies.
     """
     order = [
-        completeness_score(df, score_fields).desc(),
+        (F.col(SCORE) if SCORE in df.columns else completeness_score(df, score_fields)).desc(),
         F.col(recency).desc_nulls_last(),
-        name_length(F.col(name)).desc(),
+        (F.col(NLEN) if NLEN in df.columns else name_length(F.col(name))).desc(),
         F.col(ident).asc_nulls_last(),
     ]
     order += [F.col(c).asc_nulls_last() for c in tiebreak if c in df.columns]
@@ -90,30 +91,44 @@ def with_group(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_
     )
 
 
+def with_order_keys(df: DataFrame, score_fields: Sequence[str] = entity.SCORE_FIELDS) -> DataFrame:
+    """Materialise the computed survivor keys, so a sort compares columns instead of
+    re-evaluating the score on every comparison."""
+    if NLEN in df.columns:
+        return df
+    return df.withColumns(
+        {SCORE: completeness_score(df, score_fields), NLEN: name_length(F.col(entity.NAME))}
+    )
+
+
 def keep_best(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
     """First row of each partition group by ``order``, whole and unchanged."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def _best_by_survivor_order(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column] | None) -> DataFrame:
+    if order is not None:
+        return keep_best(df, partition, order)
+    keyed = with_order_keys(df)
+    return keep_best(keyed, partition, survivor_order(keyed)).drop(SCORE, NLEN)
+
+
 def dedup_exact(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Best row per (registration number, name), among rows holding both."""
-    order = order or survivor_order(df)
     sub = df.where(F.col(entity.REGISTRATION).isNotNull() & F.col(entity.NAME).isNotNull())
-    return keep_best(sub, [entity.REGISTRATION, entity.NAME], order)
+    return _best_by_survivor_order(sub, [entity.REGISTRATION, entity.NAME], order)
 
 
 def dedup_by_key(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Best row per registration number, whatever the name."""
-    order = order or survivor_order(df)
-    return keep_best(df.where(F.col(entity.REGISTRATION).isNotNull()), [entity.REGISTRATION], order)
+    return _best_by_survivor_order(df.where(F.col(entity.REGISTRATION).isNotNull()), [entity.REGISTRATION], order)
 
 
 def dedup_by_fallback_key(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Best row per name among rows without a registration number."""
-    order = order or survivor_order(df)
     sub = df.where(F.col(entity.REGISTRATION).isNull() & F.col(entity.NAME).isNotNull())
-    return keep_best(sub, [entity.NAME], order)
+    return _best_by_survivor_order(sub, [entity.NAME], order)
 
 
 def dedup_keep_keyless(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> DataFrame:
@@ -130,8 +145,8 @@ def deduplicate(
     key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS,
 ) -> DataFrame:
     """One best row per key group, plus every keyless row; one shuffle."""
-    order = order or survivor_order(df)
-    return keep_best(with_group(df, key_tiers), [KIND, VALUE, SOLO], order).drop(KIND, VALUE, SOLO)
+    grouped = with_group(df, key_tiers)
+    return _best_by_survivor_order(grouped, [KIND, VALUE, SOLO], order).drop(KIND, VALUE, SOLO)
 
 
 def dedup_keep_last(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> DataFrame:
@@ -149,8 +164,9 @@ def dedup_flagged(
     Ranks are computed with the skew-safe range scan, because a full rank
     cannot use the group limit that makes ``deduplicate`` cheap.
     """
-    order = order or survivor_order(df)
-    ranked = rank_in_groups(with_group(df, key_tiers), [KIND, VALUE, SOLO], order, "group_rank")
+    keyed = with_group(df, key_tiers) if order is not None else with_order_keys(with_group(df, key_tiers))
+    order = order or survivor_order(keyed)
+    ranked = rank_in_groups(keyed, [KIND, VALUE, SOLO], order, "group_rank").drop(SCORE, NLEN)
     return (
         ranked.withColumnsRenamed({KIND: "key_kind", VALUE: "key_value"})
         .withColumn("group_rank", F.col("group_rank").cast("int"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from recordforge import entity
 from recordforge.operators import metrics
 from recordforge.operators.clean import clean
-from recordforge.operators.dedup import deduplicate, keep_last_order, survivor_order
+from recordforge.operators.dedup import deduplicate, keep_last_order
 from recordforge.operators.rules import quarantine_reasons, validation_flags
 from recordforge.operators.target import add_load_columns, map_to_target
 from recordforge.plans.settings import PipelineSettings
@@ -58,8 +58,7 @@ def cleaned(raw: DataFrame, value_map: DataFrame, settings: PipelineSettings | N
 
 def deduplicated(cleaned_rows: DataFrame, settings: PipelineSettings | None = None) -> DataFrame:
     s = settings or PipelineSettings()
-    order = keep_last_order() if s.keep == "last" else survivor_order(cleaned_rows)
-    return deduplicate(cleaned_rows, order)
+    return deduplicate(cleaned_rows, keep_last_order() if s.keep == "last" else None)
 
 
 def plan(raw: DataFrame, value_map: DataFrame, settings: PipelineSettings | None = None) -> BatchPlan:

@@ -49,7 +49,9 @@ def _one_format(x: str, sep: str, parts: tuple[str, ...]) -> str:
     )
     day = f"CAST({got['d']} AS INTEGER)"
     text = f"format('{{:04d}}-{{:02d}}-{{:02d}}', {year}, {month}, {day})"
-    return f"CASE WHEN regexp_full_match({x}, '{pattern[1:-1]}') THEN TRY_CAST({text} AS DATE) END"
+    return (
+        f"CASE WHEN regexp_full_match({x}, '{pattern[1:-1]}') AND {year} >= 1 THEN TRY_CAST({text} AS DATE) END"
+    )
 
 
 def date_expr(x: str, formats) -> str:
