@@ -38,16 +38,16 @@ def _one_format(x: str, sep: str, parts: tuple[str, ...]) -> str:
     pattern = "^" + sep.join(_PART_RE[p] for p in parts) + "$"
     got = {p: f"regexp_extract({x}, '{pattern}', {i + 1})" for i, p in enumerate(parts)}
     if "y4" in got:
-        year = f"CAST({got['y4']} AS INTEGER)"
+        year = f"TRY_CAST({got['y4']} AS INTEGER)"
     else:
-        v = f"CAST({got['y2']} AS INTEGER)"
+        v = f"TRY_CAST({got['y2']} AS INTEGER)"
         year = f"(CASE WHEN {v} >= 50 THEN 1900 + {v} ELSE 2000 + {v} END)"
     month = (
         f"list_position([{', '.join(repr(m) for m in MONTHS)}], {got['mon']})"
         if "mon" in got
-        else f"CAST({got['m']} AS INTEGER)"
+        else f"TRY_CAST({got['m']} AS INTEGER)"
     )
-    day = f"CAST({got['d']} AS INTEGER)"
+    day = f"TRY_CAST({got['d']} AS INTEGER)"
     text = f"format('{{:04d}}-{{:02d}}-{{:02d}}', {year}, {month}, {day})"
     return (
         f"CASE WHEN regexp_full_match({x}, '{pattern[1:-1]}') AND {year} >= 1 THEN TRY_CAST({text} AS DATE) END"
