@@ -28,7 +28,7 @@ from recordforge.plans import batch
 from recordforge.plans.settings import PipelineSettings
 from recordforge.plans.sqlsteps import packaged_steps, sql_chain, sql_step
 from recordforge.sources import jdbc
-from recordforge.sources.readers import read_extract, read_format
+from recordforge.sources.readers import read_extract, read_format, spread
 from recordforge.sources.sinks import as_text, read_text_folder, write_audit, write_quarantine, write_table
 
 PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
@@ -38,7 +38,7 @@ PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
 
 
 def extract(spark: SparkSession, tables: str) -> DataFrame:
-    return read_extract(spark, f"{tables}/entity_extract.parquet")
+    return spread(read_extract(spark, f"{tables}/entity_extract.parquet"))
 
 
 def value_map(spark: SparkSession, tables: str) -> DataFrame:
