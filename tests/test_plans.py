@@ -15,21 +15,24 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def big_side_exchanges(text: str) -> list[str]:
-    """Exchanges that do not sit under a lookup (value_map) branch."""
-    return [ln for ln in text.splitlines() if "Exchange" in ln and "__lk_" not in ln and "Broadcast" not in ln]
+def keyed_exchanges(text: str) -> list[str]:
+    """Hash or range exchanges of the input; the round-robin spread of a one-split scan is not one."""
+    return [
+        ln for ln in text.splitlines()
+        if "Exchange" in ln and ("hashpartitioning" in ln or "rangepartitioning" in ln)
+    ]
 
 
-def test_clean_has_no_python_and_no_shuffle_of_the_input(spark):
+def test_clean_has_no_python_no_join_and_no_keyed_shuffle(spark):
     p = plan(jobs.cleaned(spark, SMALL))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
-    assert "BroadcastHashJoin" in p
-    assert big_side_exchanges(p) == []
+    assert "Join" not in p
+    assert keyed_exchanges(p) == []
 
 
 def test_deduplicate_shuffles_once_with_a_partial_limit(spark):
     p = plan(jobs.deduplicated(spark, SMALL))
-    assert len(big_side_exchanges(p)) == 1
+    assert len(keyed_exchanges(p)) == 1
     assert "WindowGroupLimit" in p
     assert "SortMergeJoin" not in p
 
