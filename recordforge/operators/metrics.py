@@ -290,3 +290,15 @@ def quality_report_json(report: DataFrame) -> DataFrame:
         )
     )
     return sections.select(doc.alias("document"))
+
+
+def rejections_by_file(
+    flagged: DataFrame, rules: Sequence[Rule] | None = None, verdict: str = "is_valid", file_col: str = "source_file"
+) -> DataFrame:
+    """(source_file, reason, rejected_rows): quarantined rows per source file and rejection reason."""
+    return (
+        flagged.where(~F.col(verdict))
+        .select(file_col, F.explode(reasons_array(rules)).alias("reason"))
+        .groupBy(file_col, "reason")
+        .agg(F.count("*").alias("rejected_rows"))
+    )

@@ -153,3 +153,40 @@ def late_rows(
     return scanned.where(F.col("__later_min") < F.col(time_col)).select(
         file_col, line_col, ident, time_col, F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
     )
+
+
+def date_format_usage(trimmed: DataFrame, formats: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """(field, position, format, rows): how many values each accepted format reads first.
+
+    A value counts for the first format, in priority order, that reads it;
+    values no format reads count under format ``unparsed`` with position 0.
+    Distinct values are counted first, so each is parsed once.
+    """
+    formats = formats or {
+        "IncorporationDate": entity.INCORPORATION_FORMATS_MONTH_FIRST,
+        "LastUpdate": entity.LAST_UPDATE_FORMATS,
+    }
+    stacked = _stack(trimmed, list(formats), "field", "value").where(F.col("value").isNotNull())
+    counts = stacked.groupBy("field", "value").agg(F.count("*").alias("rows"))
+    position = None
+    for field, fmts in formats.items():
+        unique = list(dict.fromkeys(fmts))
+        first = F.coalesce(
+            *[F.when(parse_date(F.col("value"), [f]).isNotNull(), F.lit(i + 1)) for i, f in enumerate(unique)],
+            F.lit(0),
+        )
+        p = F.when(F.col("field") == field, first)
+        position = p if position is None else F.coalesce(position, p)
+    names = {}
+    for field, fmts in formats.items():
+        for i, f in enumerate(dict.fromkeys(fmts)):
+            names[(field, i + 1)] = f
+    label = F.lit("unparsed")
+    for (field, i), f in names.items():
+        label = F.when((F.col("field") == field) & (F.col("position") == i), F.lit(f)).otherwise(label)
+    return (
+        counts.withColumn("position", position.cast("int"))
+        .groupBy("field", "position")
+        .agg(F.sum("rows").cast("bigint").alias("rows"))
+        .select("field", "position", label.alias("format"), "rows")
+    )

@@ -581,3 +581,14 @@ def match_model_train(spark: SparkSession, tables: str) -> DataFrame:
 
     labels = spark.read.parquet(f"{tables}/match_labels.parquet")
     return train_out_of_fold(labels, cleaned(spark, tables))
+
+
+# ----------------------------------------------------------------------------- steward reports
+
+
+def date_format_usage(spark: SparkSession, tables: str) -> DataFrame:
+    return P.date_format_usage(trimmed(spark, tables))
+
+
+def quarantine_by_rule_and_file(spark: SparkSession, tables: str) -> DataFrame:
+    return M.rejections_by_file(flagged(spark, tables))

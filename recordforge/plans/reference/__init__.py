@@ -538,4 +538,28 @@ FROM b""",
         f"{_lookup('industry')} l ON upper(d.Industry) = l.k WHERE l.k IS NOT NULL AND l.v IS DISTINCT FROM d.Industry)",
         null_handling,
     )
+    usage = []
+    for field, fmts, names in (
+        ("IncorporationDate", MONTH_FIRST, ("yyyy-M-d", "M/d/yy", "M/d/yyyy", "d/M/yy", "d/M/yyyy", "M-d-yy",
+                                            "M-d-yyyy", "d-MMM-yy", "d-MMM-yyyy")),
+        ("LastUpdate", LAST_UPDATE, ("M/d/yy", "M/d/yyyy", "yyyy-M-d")),
+    ):
+        pos = "COALESCE(" + ", ".join(
+            f"CASE WHEN {date_expr(field, (f,))} IS NOT NULL THEN {i + 1} END" for i, f in enumerate(fmts)
+        ) + ", 0)"
+        label = "CASE pos " + " ".join(f"WHEN {i + 1} THEN '{n}'" for i, n in enumerate(names)) + " ELSE 'unparsed' END"
+        usage.append(
+            f"SELECT '{field}' AS field, CAST(pos AS INTEGER) AS position, {label} AS format, count(*) AS rows "
+            f"FROM (SELECT {pos} AS pos FROM trimmed WHERE {field} IS NOT NULL) GROUP BY pos"
+        )
+    q["date_format_usage"] = _w(T, " UNION ALL ".join(usage))
+    q["quarantine_by_rule_and_file"] = _w(
+        Fl,
+        "SELECT source_file, reason, count(*) AS rejected_rows FROM ("
+        "SELECT source_file, 'Missing required fields' AS reason FROM flagged WHERE NOT is_valid AND NOT valid_required_fields "
+        "UNION ALL SELECT source_file, 'Invalid entity type' FROM flagged WHERE NOT is_valid AND NOT valid_entity_type "
+        "UNION ALL SELECT source_file, 'Invalid status value' FROM flagged WHERE NOT is_valid AND NOT valid_status "
+        "UNION ALL SELECT source_file, 'Field length exceeded' FROM flagged WHERE NOT is_valid AND NOT valid_field_lengths"
+        ") GROUP BY source_file, reason",
+    )
     return q
