@@ -67,10 +67,6 @@ def load_lookups(value_map: DataFrame, max_literal_rows: int = MAX_LITERAL_ROWS)
     return Lookups(value_map, maps)
 
 
-def as_table(lookups: DataFrame | Lookups) -> DataFrame:
-    return lookups.table if isinstance(lookups, Lookups) else lookups
-
-
 def literal_lookup(m: Column, key: Column, target: Column) -> tuple[Column, Column]:
     """(new target, hit) for a literal map probe."""
     hit = F.coalesce(F.map_contains_key(m, key), F.lit(False))

@@ -18,7 +18,7 @@ from recordforge import entity
 from recordforge.functions.dates import render_date
 from recordforge.operators.clean import parse_dates, trim_to_null
 from recordforge.operators.lookup import map_values
-from recordforge.operators.rules import Rule, entity_rules, reasons_array
+from recordforge.operators.rules import Rule, reasons_array
 
 
 def pct(part: Column, whole: Column) -> Column:

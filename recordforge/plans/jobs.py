@@ -29,7 +29,7 @@ from recordforge.plans.settings import PipelineSettings
 from recordforge.plans.sqlsteps import packaged_steps, sql_chain, sql_step
 from recordforge.sources import jdbc
 from recordforge.sources.readers import read_extract, read_format, spread
-from recordforge.sources.sinks import as_text, read_text_folder, write_audit, write_quarantine, write_table
+from recordforge.sources.sinks import read_text_folder, write_audit, write_quarantine, write_table
 
 PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
 
@@ -556,10 +556,6 @@ def sql_chain_job(spark: SparkSession, tables: str) -> DataFrame:
     return sql_chain(spark, steps, t, "extract", defaults={"lookup_field": "status"})
 
 
-def as_text_table(df: DataFrame) -> DataFrame:
-    return as_text(df)
-
-
 # ----------------------------------------------------------------------------- matching
 
 

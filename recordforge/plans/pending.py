@@ -14,12 +14,6 @@ from recordforge.plans.settings import PipelineSettings
 from recordforge.operators.target import add_load_columns
 from recordforge.sources.sinks import write_table
 
-LOG_SCHEMA = (
-    "run_id bigint, source_file string, started_at timestamp, finished_at timestamp, "
-    "outcome string, error_message string"
-)
-
-
 def succeeded_files(log: DataFrame) -> DataFrame:
     return log.where(F.col("outcome") == "succeeded").select("source_file").distinct()
 

@@ -11,7 +11,7 @@ from rows import extract, value_map
 
 from recordforge.operators.clean import clean
 from recordforge.operators.dedup import deduplicate
-from recordforge.operators.rules import rejection_reasons, validation_flags
+from recordforge.operators.rules import quarantine_reasons, rejection_reasons, validation_flags
 from recordforge.operators.target import map_to_target
 from recordforge.streaming import load, quality
 
@@ -62,6 +62,8 @@ def test_stream_load_equals_batch_after_restart(spark, scratch_dir):
     assert not any(r.registration_number == "RX" for r in expected.collect())
     load.run_stream_load(spark, src + "/*/*", vm, root)
     assert Counter(load.registry(spark, root).collect()) == Counter(expected.collect())
+    batch_quarantine = quarantine_reasons(validation_flags(deduplicate(clean(extract(spark, rows), vm))))
+    assert Counter(load.quarantine(spark, root).collect()) == Counter(batch_quarantine.collect())
 
 
 def test_stream_counts_and_quarantine_survive_restart(spark, scratch_dir):
