@@ -36,12 +36,17 @@ def _sorted_partitions(df: DataFrame, group_cols: Sequence[str], order: Sequence
     keyed = df.withColumn(_GKEY, gkey).withColumn(_TIE, F.monotonically_increasing_id())
     sort_keys = [F.col(_GKEY), *order, F.col(_TIE)]
     # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange, so both passes below see the same partition ids.
-    return (
+    # exchange.  Both passes below read it through exchange reuse, so they see the
+    # same range bounds and partition ids; a session without exchange reuse gets
+    # the sorted rows written once with a reliable checkpoint instead.
+    out = (
         keyed.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PID, F.spark_partition_id())
     )
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def _group_index(keys: pd.Series, prev_key: str | None, prev_gix: int) -> pd.Series:

@@ -50,3 +50,16 @@ def test_min_of_following_matches_brute_force(spark):
     for r in got:
         later = [t for g, v, t in rows if g == r.g and v > r.v]
         assert r.m == (min(later) if later else None)
+
+
+def test_rank_without_exchange_reuse(spark):
+    df = data(spark, seed=8, n=800)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = rank_in_groups(df, ["g"], [F.col("v").asc()], "r").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    by_group = {}
+    for row in ranked:
+        by_group.setdefault(row.g, []).append(row.r)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_group.values())
