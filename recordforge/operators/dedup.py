@@ -84,7 +84,12 @@ def group_key(key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> tuple[
 
 
 def with_group(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> DataFrame:
-    """Add the group columns; keyless rows get a unique ``__solo`` id so each is its own group."""
+    """Add the group columns; keyless rows get a unique ``__solo`` id so each is its own group.
+
+    The id comes from the row's position in its input partition, which a file
+    scan (or ``sources.readers.spread``) reproduces exactly when a task is
+    retried, so a keyless row keeps its group across retries.
+    """
     kind, value = group_key(key_tiers)
     return df.withColumns({KIND: kind, VALUE: value}).withColumn(
         SOLO, F.when(F.col(KIND).isNull(), F.monotonically_increasing_id())

@@ -38,7 +38,7 @@ PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
 
 
 def extract(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_extract(spark, f"{tables}/entity_extract.parquet"))
+    return spread(read_extract(spark, f"{tables}/entity_extract.parquet"), PROV)
 
 
 def value_map(spark: SparkSession, tables: str) -> DataFrame:

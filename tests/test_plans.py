@@ -7,6 +7,7 @@ from conftest import tables
 from pyspark.sql import functions as F
 
 from recordforge.plans import jobs
+from recordforge.sources.readers import read_extract
 
 SMALL = tables("sf0.001")
 
@@ -45,7 +46,13 @@ def test_rank_scan_reuses_its_range_exchange(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    df = jobs.extract(spark, SMALL).where(F.col("source_file") == "x.csv").select("EntityID")
-    text = df._jdf.queryExecution().executedPlan().toString()
+    df = read_extract(spark, f"{SMALL}/entity_extract.parquet").where(F.col("source_file") == "x.csv")
+    text = df.select("EntityID")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,x.csv)]" in text
     assert "ReadSchema: struct<EntityID:string,source_file:string>" in text
+
+
+def test_spread_scan_reads_only_used_and_order_columns(spark):
+    df = jobs.extract(spark, SMALL).where(F.col("source_file") == "x.csv").select("EntityID")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<EntityID:string,source_file:string,source_line:bigint>" in text
