@@ -11,6 +11,8 @@ Each micro-batch's changed groups are flagged and written, idempotently, to
 folder.  The registry is read as the latest change per group whose row is
 valid (merge on read), the quarantine as the latest invalid ones plus the
 keyless rows, which a second query appends through the exactly-once file sink.
+``snapshot`` folds the changes so far into one table, after which reads merge
+only the newer changes.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +86,11 @@ def start_stream_load(
     cols = list(rows.columns)
     keyed = (
         rows.where(kind.isNotNull())
-        .select(kind.alias("key_kind"), value.alias("key_value"), F.struct(survivor_sort_key(rows).alias("k"), F.struct(*cols).alias("row")).alias("s"))
+        .select(
+            kind.alias("key_kind"),
+            value.alias("key_value"),
+            F.struct(survivor_sort_key(rows).alias("k"), F.struct(*cols).alias("row")).alias("s"),
+        )
         .groupBy("key_kind", "key_value")
         .agg(F.min("s").alias("best"))
     )
@@ -125,13 +132,44 @@ def run_stream_load(
         q.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot and the last batch id it covers, or (None, -1)."""
+    try:
+        snaps = spark.read.parquet(f"{root}/snapshots")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None, -1
+        raise
+    upto = snaps.select(F.max("upto")).collect()[0][0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def current_survivors(spark: SparkSession, root: str) -> DataFrame:
-    """Latest flagged survivor of every group (merge on read of the change folders)."""
-    changes = spark.read.parquet(StreamPaths(root).changes)
+    """Latest flagged survivor of every group: the newest snapshot merged with the changes after it."""
+    snap, upto = _latest_snapshot(spark, root)
+    changes = spark.read.parquet(StreamPaths(root).changes).where(F.col("batch_id") > upto)
+    if snap is not None:
+        changes = snap.withColumn("batch_id", F.lit(upto).cast(changes.schema["batch_id"].dataType)).unionByName(
+            changes
+        )
     latest = keep_best(changes, ["key_kind", "key_value"], [F.col("batch_id").desc()])
     return latest.drop("batch_id")
 
 
+def snapshot(spark: SparkSession, root: str) -> int:
+    """Write the current survivors as a snapshot covering every change so far; returns its batch id.
+
+    Readers then merge only the changes after it, so reading the registry no
+    longer grows with the number of micro-batches.  Nothing is deleted.
+    """
+    upto = spark.read.parquet(StreamPaths(root).changes).select(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return -1
+    current = current_survivors(spark, root)
+    current.write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(upto)}")
+    return int(upto)
+
+
 def registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry as it stands: one row per valid survivor, registry columns."""
     return map_to_target(current_survivors(spark, root))

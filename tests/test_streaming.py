@@ -54,6 +54,8 @@ def test_stream_load_equals_batch_after_restart(spark, scratch_dir):
     write_batches(spark, rows, src + "/a", 0, 120)
     load.run_stream_load(spark, src + "/*/*", vm, root)
     first = Counter(load.registry(spark, root).collect())
+    assert load.snapshot(spark, root) >= 0
+    assert Counter(load.registry(spark, root).collect()) == first
     write_batches(spark, rows, src + "/b", 120, 240)
     load.run_stream_load(spark, src + "/*/*", vm, root)
     expected = map_to_target(validation_flags(deduplicate(clean(extract(spark, rows), vm))))
