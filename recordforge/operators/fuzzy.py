@@ -3,9 +3,9 @@
 score = w_name * name_similarity + w_reg * reg_match.  With the shipped
 weights (0.4 and 0.6) and threshold (0.85), a pair can only reach the
 threshold when its registration numbers match, so pairs are blocked exactly
-on the normalised registration number: an equi-join, never a cross join.  A
-length filter that cannot remove a qualifying pair (edit distance is at least
-the length difference) runs before the edit distance.
+on the normalised registration number and a log-length band: an equi-join,
+never a cross join.  Neither the band nor the length filter can remove a
+qualifying pair, because edit distance is at least the length difference.
 
 Deduplicated input holds one row per exact registration number, so a block
 holds only the spelling variants (case, spaces) of one number.
@@ -17,6 +17,8 @@ and an aggregate keyed by row, and is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,27 @@ def match_pairs(
         normalize_spaces(F.col(entity.NAME)).alias("n"),
         strip_all_spaces(F.col(entity.REGISTRATION)).alias("r"),
     ).withColumn("len", F.length("n"))
-    a, b = base.alias("a"), base.alias("b")
+    # Edit distance is at least the length difference, so a qualifying pair has
+    # shorter >= min_sim * longer.  Log-length bands of ratio 1 / min_sim then
+    # put any such pair in the same or adjacent bands: one side keeps its band,
+    # the other is offered to its band and both neighbours, and the band joins
+    # the equi-join key.  Each pair still meets exactly once.
+    # The bands are a millionth wider than the bound, a margin far above the
+    # rounding of the logarithms, so a pair exactly at the bound stays adjacent.
+    ratio = (1.0 / min_sim) * (1.0 + 1e-6) if min_sim > 0 else None
+    if ratio is not None and ratio > 1.0 + 1e-6:
+        band = F.floor(F.log(F.col("len").cast("double")) / F.lit(math.log(ratio)))
+    else:
+        band = F.lit(0)
+    base = base.withColumn("band", band.cast("bigint"))
+    a = base.alias("a")
+    b = base.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))).alias("b")
     before = (F.col("a.f") < F.col("b.f")) | ((F.col("a.f") == F.col("b.f")) & (F.col("a.l") < F.col("b.l")))
     longest = F.greatest(F.col("a.len"), F.col("b.len"))
     # Slack of one character keeps the pre-filter a superset of the exact test.
     length_ok = F.abs(F.col("a.len") - F.col("b.len")) <= (F.lit(1.0 - min_sim) * longest + F.lit(1.0))
-    pairs = a.join(b, (F.col("a.r") == F.col("b.r")) & before & length_ok, "inner")
+    same_block = (F.col("a.r") == F.col("b.r")) & (F.col("a.band") == F.col("b.band"))
+    pairs = a.join(b, same_block & before & length_ok, "inner")
     sim = name_similarity(F.col("a.n"), F.col("b.n"))
     score = F.lit(name_weight) * sim + F.lit(reg_weight) * F.lit(1.0)
     return (

@@ -79,3 +79,13 @@ def test_clusters_are_components(spark):
         a, b = find((p.left_file, p.left_line)), find((p.right_file, p.right_line))
         parent[max(a, b)] = min(a, b)
     assert got == {k: find(k) for k in parent}
+
+
+def test_pairs_at_the_length_bound_are_kept(spark):
+    # Lengths 5 and 8 give a similarity of exactly 0.625 when one name extends the other.
+    rows = [
+        {"EntityID": "1", "EntityName": "ABCDE", "RegistrationNumber": "R9", "source_line": 1},
+        {"EntityID": "2", "EntityName": "ABCDEXYZ", "RegistrationNumber": "r 9", "source_line": 2},
+    ]
+    got = [(r.left_line, r.right_line, r.name_similarity) for r in match_pairs(extract(spark, rows)).collect()]
+    assert got == [(1, 2, 0.625)]
