@@ -74,8 +74,14 @@ def entity_rules(
     limits: Sequence[tuple[str, int]] = entity.MAX_LENGTHS,
     blocking_length_fields: Sequence[str] = entity.BLOCKING_LENGTH_FIELDS,
     strict_lengths: bool = False,
+    state_needs_country_rule: str | None = None,
 ) -> list[Rule]:
-    """The four entity rules, in reason order."""
+    """The four entity rules, in reason order.
+
+    ``state_needs_country_rule`` adds the state-needs-country check as a fifth
+    rule: ``"report"`` labels failing rows without rejecting them, ``"block"``
+    also rejects them.
+    """
     limit_map = dict(limits)
     blocking = list(limits) if strict_lengths else [
         (c, limit_map[c]) for c in blocking_length_fields if c in limit_map
@@ -84,7 +90,7 @@ def entity_rules(
     def length_blocking() -> Column:
         return max_lengths(blocking)
 
-    return [
+    rules = [
         Rule("valid_required_fields", lambda: required(required_fields), entity.REASON_REQUIRED,
              lambda: F.col("valid_required_fields")),
         Rule("valid_entity_type", lambda: allowed_values(entity.TYPE, allowed_types), entity.REASON_TYPE,
@@ -94,6 +100,14 @@ def entity_rules(
         Rule("valid_field_lengths", lambda: max_lengths(limits), entity.REASON_LENGTH,
              length_blocking if blocking else None),
     ]
+    if state_needs_country_rule not in (None, "report", "block"):
+        raise ValueError(f"state_needs_country_rule is report or block, not {state_needs_country_rule!r}")
+    if state_needs_country_rule:
+        rules.append(
+            Rule("valid_country_state", state_needs_country, entity.REASON_COUNTRY_STATE,
+                 (lambda: F.col("valid_country_state")) if state_needs_country_rule == "block" else None)
+        )
+    return rules
 
 
 def validation_flags(df: DataFrame, rules: Sequence[Rule] | None = None, verdict: str = "is_valid") -> DataFrame:

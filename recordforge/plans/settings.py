@@ -34,6 +34,7 @@ class PipelineSettings:
     max_lengths: tuple[tuple[str, int], ...] = entity.MAX_LENGTHS
     blocking_length_fields: tuple[str, ...] = entity.BLOCKING_LENGTH_FIELDS
     strict_lengths: bool = False
+    state_needs_country: str | None = None
     keep: str = "most_complete"
     extra: Mapping[str, Any] = field(default_factory=dict)
 
@@ -54,6 +55,7 @@ class PipelineSettings:
             limits=self.max_lengths,
             blocking_length_fields=self.blocking_length_fields,
             strict_lengths=self.strict_lengths,
+            state_needs_country_rule=self.state_needs_country,
         )
 
     @classmethod
@@ -63,7 +65,8 @@ class PipelineSettings:
         Accepted sections: ``dates`` (priority, formats, century_start,
         output_format), ``lookups`` (list of [field, source, target]),
         ``email`` (pattern), ``validation`` (required_fields, allowed_types,
-        allowed_statuses, max_lengths, blocking_length_fields, strict_lengths)
+        allowed_statuses, max_lengths, blocking_length_fields, strict_lengths,
+        state_needs_country: report or block)
         and ``deduplication`` (keep).
         """
         known = {
@@ -77,6 +80,7 @@ class PipelineSettings:
                 "max_lengths",
                 "blocking_length_fields",
                 "strict_lengths",
+                "state_needs_country",
             },
             "deduplication": {"keep"},
         }
@@ -137,6 +141,10 @@ class PipelineSettings:
             out = replace(out, max_lengths=items)
         if "strict_lengths" in val:
             out = replace(out, strict_lengths=bool(val["strict_lengths"]))
+        if "state_needs_country" in val:
+            if val["state_needs_country"] not in (None, "report", "block"):
+                raise SettingsError("validation.state_needs_country is report, block or null")
+            out = replace(out, state_needs_country=val["state_needs_country"])
         keep = doc.get("deduplication", {}).get("keep")
         if keep is not None:
             if keep not in ("most_complete", "last"):

@@ -68,3 +68,16 @@ def test_strict_lengths_block(spark):
     rows = [dict(GOOD, CountryCode="GB-EAW")]
     strict = V.validation_flags(trim_to_null(extract(spark, rows)), V.entity_rules(strict_lengths=True))
     assert [r.is_valid for r in strict.collect()] == [False]
+
+
+def test_optional_state_country_rule(spark):
+    rows = [dict(GOOD, StateCode="CA", CountryCode=None), dict(GOOD, StateCode="CA", CountryCode="US")]
+    df = trim_to_null(extract(spark, rows))
+    reported = V.validation_flags(df, V.entity_rules(state_needs_country_rule="report"))
+    assert [r.is_valid for r in reported.orderBy("source_line").collect()] == [True, True]
+    blocked = V.validation_flags(df, V.entity_rules(state_needs_country_rule="block"))
+    assert [r.is_valid for r in blocked.orderBy("source_line").collect()] == [False, True]
+    rules = V.entity_rules(state_needs_country_rule="block")
+    assert [r.rejection_reasons for r in V.quarantine_reasons(blocked, rules).collect()] == [
+        "Country-State inconsistency"
+    ]
