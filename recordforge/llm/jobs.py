@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge.llm import languages, line_cleaning, mixing, near_duplicates, shards, url_rules
+from recordforge.llm import (
+    decontamination,
+    languages,
+    line_cleaning,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    shards,
+    token_files,
+    toxicity,
+    url_rules,
+)
+from recordforge.plans.jobs import run_folder
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +88,35 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = languages.fit_languages(docs.where(~held_out(4, 2)))
     found = languages.identify_languages(docs.drop("lang"), model)
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, whole or with a few edits."""
+    return decontamination.find_leaks(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of over 50 words that a document shares with others."""
+    return repeated_passages.repeated_passages(_documents(spark, tables))
+
+
+def token_files_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files and describe each from what the files hold."""
+    folder = run_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_documents(spark, tables), folder, tokenizer)
+    return token_files.read_tokens(spark, folder)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables: str) -> toxicity.Model:
+    """Learned from ``docs`` and the labels outside the held-out fifth."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    learned = labels.where(~held_out(5, 0))
+    return toxicity.fit(docs, docs.select("doc_id", "text").join(learned, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, with the fifth of them that no label was learned from."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, tables))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

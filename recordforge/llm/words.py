@@ -63,9 +63,9 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, start, end) of every word; no word spans two texts."""
-    inside = ~_BLANK[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, end) of every word; no word spans two texts.  ``blank`` tells the bytes between words."""
+    inside = ~blank[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
