@@ -216,6 +216,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     ).select("class", "component_id")
     alone = signed.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("least_id"))
     found = alone.join(component, "class", "left").select("class", F.coalesce("component_id", "least_id").alias("component_id"))
+    found = found.checkpoint()  # as a plain table, the rows of a class with very many copies can be split in the next join
     out = signed.select("id", "n_shingles", "class").join(found, "class", "left")
     component_id = F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return out.select(
