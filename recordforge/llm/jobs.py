@@ -111,8 +111,7 @@ def token_files_of_documents(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables: str) -> toxicity.Model:
     """Learned from ``docs`` and the labels outside the held-out fifth."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    learned = labels.where(~held_out(5, 0))
-    return toxicity.fit(docs, docs.select("doc_id", "text").join(learned, "doc_id"))
+    return toxicity.fit(docs, labels.where(~held_out(5, 0)))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

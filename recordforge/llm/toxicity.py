@@ -45,7 +45,7 @@ _SYMBOLS = 28
 
 BINS = 1 << 17
 PREFIXES = (4, 6, 8)
-#: The classifier learns weights for so many word beginnings, from a sample of about so many labelled rows.
+#: The classifier learns weights for so many word beginnings, from so many labelled rows at most.
 MOST_FEATURES, SAMPLE_ROWS = 4096, 20_000
 #: A word beginning counts in full when one word in this many has it.
 FULL_SHARE = 50.0
@@ -149,15 +149,17 @@ def _fit_weights(rows: np.ndarray, features: np.ndarray, values: np.ndarray, lab
     return bias, weights
 
 
-def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Learn from the texts of ``docs`` and the 0/1 labels of ``labelled``.
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+    """Learn from the texts of ``docs`` and the 0/1 ``label`` that ``labels`` gives some of their ids.
 
-    The character model and the choice of features use every row; the weights
-    are fitted to about SAMPLE_ROWS labelled rows, chosen by a hash of the text.  Rows
-    without a text or label are left out.  With one label only, every text gets the same score.
+    The character model counts every row of ``docs``.  The classifier is fitted
+    to SAMPLE_ROWS labels at most, chosen by a hash of the id.  Labels other than 0
+    and 1, NULL ids and NULL texts are left out.  With one label only, every text gets the same score.
     """
     letters = fit_letters(docs, text)
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    usable = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    sample = usable.orderBy(F.xxhash64("id"), "id", "label").limit(SAMPLE_ROWS).checkpoint()
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("text is not null").join(F.broadcast(sample), "id").select("text", "label")
     sent = docs.sparkSession.sparkContext.broadcast(letters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,9 +209,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
                     ["label", "features", "shares"],
                 )
 
-    part = min(1.0, SAMPLE_ROWS / n)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000)
-    table = sample.mapInArrow(describe, "label int, features array<int>, shares array<float>").toArrow().combine_chunks()
+    table = rows.mapInArrow(describe, "label int, features array<int>, shares array<float>").toArrow().combine_chunks()
     labels = table.column("label").to_numpy().astype(np.float64)
     lists = table.column("features")
     rows_at = np.repeat(np.arange(len(labels)), pc.list_value_length(lists).to_numpy())
