@@ -16,9 +16,11 @@ writes the offsets.  A task that runs again writes files with new names; the
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Pieces whose ids a task remembers; it starts anew beyond, which changes no result.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a Python worker remembers; it starts anew beyond, which changes no result.
+REMEMBERED_PIECES = 1_000_000
+
+_WORD_AND_SIGNS = re.compile(r"( ?[^\W\d_]+)([^\w\s]+)")
 
 
 class PieceEncoder:
     """Encode texts with a byte-level tokenizer, each distinct piece once.
 
     The tokenizer never joins what stands before a single space with what
-    follows it, so a text is cut there and the pieces' ids are put together.
-    A text with two spaces in a row is encoded as a whole.
+    follows it, nor a word with the signs after it, so a text is cut there and
+    the pieces' ids are put together.  A text with two spaces in a row is
+    encoded as a whole.
     """
 
     def __init__(self, file: str, end_id: int) -> None:
@@ -51,6 +56,8 @@ class PieceEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids of the text and the end id."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
         if "  " in text:
             return self._encode([text])[0] + self.end
         first, *rest = text.split(" ")
@@ -58,12 +65,23 @@ class PieceEncoder:
         try:
             return b"".join(map(self.known.__getitem__, pieces)) + self.end
         except KeyError:
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-            new = list({p for p in pieces if p not in self.known})
-            self.known.update(zip(new, self._encode(new), strict=True))
+            self._learn({p for p in pieces if p not in self.known})
             return b"".join(map(self.known.__getitem__, pieces)) + self.end
 
+    def _learn(self, pieces: set[str]) -> None:
+        parts = {p: m.groups() if (m := _WORD_AND_SIGNS.fullmatch(p)) else (p,) for p in pieces}
+        new = list({q for own in parts.values() for q in own if q not in self.known})
+        ids = dict(zip(new, self._encode(new), strict=True))
+        found = {p: b"".join(ids[q] if q in ids else self.known[q] for q in own) for p, own in parts.items()}
+        self.known.update(ids)
+        self.known.update(found)
+
+
+@lru_cache(1)
+def _encoder(file: str, end_id: int) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return PieceEncoder(file, end_id)
+
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
@@ -91,7 +109,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             if not batch.num_rows:
                 continue
             if out is None:
-                encoder, part = PieceEncoder(tokenizer, end_id), batch.column("part")[0].as_py()
+                encoder, part = _encoder(tokenizer, end_id), batch.column("part")[0].as_py()
                 files.create_dir(root, recursive=True)
                 out = files.open_output_stream(f"{root}/{name}.ids")
             for value in batch.column("text"):
