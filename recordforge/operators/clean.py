@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from recordforge import entity
 from recordforge.functions.dates import parse_date, render_date
 from recordforge.functions.text import trim_to_null as trim_to_null_expr
-from recordforge.operators.lookup import Lookups, apply_literal_steps, map_values
+from recordforge.operators.lookup import Lookups, apply_literal_steps, load_lookups, map_values
 
 
 def trim_to_null(df: DataFrame, columns: Sequence[str] = entity.FIELDS) -> DataFrame:
@@ -107,11 +107,8 @@ def clean(
     """Trim, parse dates, apply the lookups in order, then clean emails."""
     out = trim_to_null(df, fields)
     out = parse_dates(out, date_formats, century_start)
-    if isinstance(value_map, Lookups) and value_map.maps is not None:
-        out = apply_literal_steps(out, value_map, lookup_steps)
-    else:
-        for field, source, target in lookup_steps:
-            out = map_values(out, value_map, field, source, target)
+    lookups = value_map if isinstance(value_map, Lookups) else load_lookups(value_map)
+    out = apply_literal_steps(out, lookups, lookup_steps)
     if email_column:
         out = clean_email(out, email_column, email_pattern)
     return out

@@ -10,9 +10,7 @@ qualifying pair, because edit distance is at least the length difference.
 Deduplicated input holds one row per exact registration number, so a block
 holds only the spelling variants (case, spaces) of one number.
 
-Clusters are connected components of the pairs, found by iterative
-minimum-label propagation over the linked rows only; each round is a join
-and an aggregate keyed by row, and is checkpointed to cut the lineage.
+Clusters are connected components of the pairs, over the linked rows only.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 
 from recordforge import entity
 from recordforge.functions.text import normalize_spaces, strip_all_spaces
+from recordforge.operators.components import connected_components
 
 FILE, LINE = entity.SOURCE_FILE, entity.SOURCE_LINE
 
@@ -85,26 +84,6 @@ def match_pairs(
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): the smallest node of each component, for nodes that appear in ``edges``.
-
-    ``edges`` has struct columns ``src`` and ``dst``.  Labels start as the
-    node itself and take the minimum over neighbours until nothing changes.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def clusters(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every row with a name, with the smallest (file, line) of its cluster."""
     node = F.struct(F.col(FILE).alias("f"), F.col(LINE).alias("l"))

@@ -5,42 +5,28 @@ matched on their upper-cased text (upper-cased by Spark, as the probe is).
 Two aliases of one field that collide ignoring case but map to different
 values are an error.
 
-Two ways to apply a lookup, with the same results:
-
-* ``Lookups`` (from ``load_lookups``): a small table is read once, behind a
-  row cap, and becomes literal maps that Spark folds into generated code: no
-  join, no shuffle, one projection for all fields.
-* A lookup ``DataFrame``: a left join on the key, with the lookup side
-  aggregated to one row per key so it can never multiply input rows.  The
-  join carries no broadcast hint; Spark broadcasts the lookup while its size
-  from the table statistics is below ``spark.sql.autoBroadcastJoinThreshold``
-  and shuffles past it.  ``load_lookups`` returns this form when the table is
-  over the cap.
+A lookup table is part of a run's configuration.  It is checked for conflicts
+as a whole, read once, and becomes literal maps in generated code: no join, no
+shuffle, one projection for all fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table turned into literal maps; a literal map is scanned per probe.
-MAX_LITERAL_ROWS = 512
-
 
 @dataclass(frozen=True)
 class Lookups:
-    """A lookup table, and its literal maps when it is small enough."""
+    """The literal map of each field, from upper-cased alias to canonical value."""
 
-    table: DataFrame
-    maps: dict[str, dict[str, str | None]] | None = field(default=None)
+    maps: dict[str, dict[str, str | None]]
 
     def literal(self, name: str) -> Column | None:
-        """The literal map of one field; None when this lookup uses the join form."""
-        if self.maps is None:
-            return None
+        """The literal map of one field; None when the table has none of its aliases."""
         entries = self.maps.get(name, {})
         args = []
         for k, v in sorted(entries.items()):
@@ -48,23 +34,20 @@ class Lookups:
         return F.create_map(*args).cast("map<string,string>") if args else None
 
 
-def load_lookups(value_map: DataFrame, max_literal_rows: int = MAX_LITERAL_ROWS) -> Lookups:
-    """Read a lookup table once; literal maps when it holds at most ``max_literal_rows`` rows."""
-    rows = (
-        value_map.select("field", F.upper("alias").alias("key"), "canonical")
-        .where(F.col("field").isNotNull() & F.col("key").isNotNull())
-        .limit(max_literal_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_literal_rows:
-        return Lookups(value_map, None)
+def load_lookups(value_map: DataFrame) -> Lookups:
+    """Check and read a lookup table; conflicting aliases raise ``ValueError`` before anything else runs."""
+    keys = value_map.select("field", F.upper("alias").alias("key"), "canonical").where("field is not null and key is not null").distinct()
     maps: dict[str, dict[str, str | None]] = {}
-    for r in rows:
+    for r in keys.collect():
         known = maps.setdefault(r.field, {})
-        if r.key in known and known[r.key] != r.canonical:
+        if r.key in known:
             raise ValueError(f"conflicting {r.field} aliases for key {r.key}")
         known[r.key] = r.canonical
-    return Lookups(value_map, maps)
+    return Lookups(maps)
+
+
+def _loaded(value_map: DataFrame | Lookups) -> Lookups:
+    return value_map if isinstance(value_map, Lookups) else load_lookups(value_map)
 
 
 def literal_lookup(m: Column, key: Column, target: Column) -> tuple[Column, Column]:
@@ -88,58 +71,6 @@ def apply_literal_steps(
     return out.withColumns(batch) if batch else out
 
 
-def lookup_keys(value_map: DataFrame, field: str, prefix: str) -> DataFrame:
-    """One row per upper-cased alias of ``field``: ``<prefix>key``, ``<prefix>value``, ``<prefix>hit``."""
-    key, val = f"{prefix}key", f"{prefix}value"
-    marker = F.coalesce(F.col("canonical"), F.lit("\u0000<null>"))
-    return (
-        value_map.where(F.col("field") == F.lit(field))
-        .select(F.upper(F.col("alias")).alias(key), F.col("canonical"), marker.alias("_marker"))
-        .groupBy(key)
-        .agg(
-            F.min("canonical").alias("_value"),
-            F.min("_marker").alias("_lo"),
-            F.max("_marker").alias("_hi"),
-        )
-        .select(
-            key,
-            F.when(
-                F.col("_lo") != F.col("_hi"),
-                F.raise_error(F.concat(F.lit(f"conflicting {field} aliases for key "), F.col(key))),
-            )
-            .otherwise(F.col("_value"))
-            .cast("string")
-            .alias(val),
-            F.lit(True).alias(f"{prefix}hit"),
-        )
-    )
-
-
-def with_lookup(
-    df: DataFrame,
-    value_map: DataFrame,
-    field: str,
-    source: str | list[str],
-    prefix: str | None = None,
-) -> DataFrame:
-    """Left-join the lookup of ``field`` on the upper-cased key.
-
-    ``source`` is a column name, or several whose first non-NULL value is the key.
-    Adds ``<prefix>key``, ``<prefix>value`` (canonical, may be NULL on a hit) and
-    ``<prefix>hit`` (True on a hit, NULL otherwise); callers drop them.
-    """
-    prefix = prefix or f"__lk_{field}_"
-    sources = [source] if isinstance(source, str) else list(source)
-    key_expr: Column = F.coalesce(*[F.col(s) for s in sources]) if len(sources) > 1 else F.col(sources[0])
-    lk = lookup_keys(value_map, field, prefix)
-    probe = f"{prefix}probe"
-    return (
-        df.withColumn(probe, F.upper(key_expr))
-        .join(lk, F.col(probe) == F.col(f"{prefix}key"), "left")
-        .drop(probe, f"{prefix}key")
-    )
-
-
 def map_values(
     df: DataFrame,
     value_map: DataFrame | Lookups,
@@ -148,14 +79,7 @@ def map_values(
     target: str,
 ) -> DataFrame:
     """Overwrite ``target`` with the canonical value of ``source`` on a hit; keep it on a miss."""
-    if isinstance(value_map, Lookups):
-        if value_map.maps is not None:
-            return apply_literal_steps(df, value_map, [(field, source, target)])
-        value_map = value_map.table
-    prefix = f"__lk_{field}_"
-    hit, val = F.col(f"{prefix}hit"), F.col(f"{prefix}value")
-    out = with_lookup(df, value_map, field, source, prefix)
-    return out.withColumn(target, F.when(hit, val).otherwise(F.col(target))).drop(f"{prefix}value", f"{prefix}hit")
+    return apply_literal_steps(df, _loaded(value_map), [(field, source, target)])
 
 
 def map_values_coalesced(
@@ -166,15 +90,6 @@ def map_values_coalesced(
     output: str,
 ) -> DataFrame:
     """Resolve ``output`` from the first non-NULL of ``sources``; a miss gives the key upper-cased."""
-    key = F.coalesce(*[F.col(s) for s in sources])
-    if isinstance(value_map, Lookups):
-        if value_map.maps is not None:
-            m = value_map.literal(field)
-            if m is None:
-                return df.withColumn(output, F.upper(key))
-            return df.withColumn(output, literal_lookup(m, F.upper(key), F.upper(key))[0])
-        value_map = value_map.table
-    prefix = f"__lkc_{field}_"
-    hit, val = F.col(f"{prefix}hit"), F.col(f"{prefix}value")
-    out = with_lookup(df, value_map, field, sources, prefix)
-    return out.withColumn(output, F.when(hit, val).otherwise(F.upper(key))).drop(f"{prefix}value", f"{prefix}hit")
+    key = F.upper(F.coalesce(*[F.col(s) for s in sources]))
+    m = _loaded(value_map).literal(field)
+    return df.withColumn(output, key if m is None else literal_lookup(m, key, key)[0])

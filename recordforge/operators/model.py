@@ -98,8 +98,9 @@ def train_out_of_fold(
     seed: int = 7,
 ) -> DataFrame:
     """(pair_id, p_same, predicted) for every usable latest label, each from a model that did not see it."""
-    rows = unambiguous_rows(cleaned)
     pairs = latest_labels(labels)
+    labelled = labels.select(F.explode(F.array("left_id", "right_id")).alias(entity.ID)).distinct()
+    rows = unambiguous_rows(cleaned.join(labelled, entity.ID, "left_semi"))
     data, names = pair_features(pairs, rows)
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     data = assembler.transform(

@@ -2,256 +2,66 @@
 
 A window partitioned by the group key sends a whole group to one task, so a
 placeholder key holding a third of all rows would stall the job.  These
-operators instead sort globally with range partitioning, which splits any
-group (even a group of identical rows, thanks to a unique tie-breaker) over
-many partitions:
-
-1. ``repartitionByRange`` on (group, order, tie) and ``sortWithinPartitions``.
-2. One pandas pass per partition (Arrow batches, no shuffle) computes each
-   row's local result and a partition-local group index.
-3. A second pass over the same, reused exchange emits at most two summary rows
-   per partition: its first and last group with their local count or minimum.
-4. A window over that summary (at most 2 x partitions rows) gives each
-   partition's carry from its neighbours; it is broadcast back on
-   (partition, local group index).  Its size is bounded by the partition
-   count, not by the data.
+operators sort globally by range instead, which splits any group, even one of
+identical rows, and write the sorted rows once with the number of their range.
+Built-in windows then work within (range, group), and one summary row for each
+(range, group) carries the result across ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_GKEY, _TIE, _PID, _GIX = "__gkey", "__tie", "__pid", "__gix"
-
-
-def _sorted_partitions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gkey = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
-    keyed = df.withColumn(_GKEY, gkey).withColumn(_TIE, F.monotonically_increasing_id())
-    sort_keys = [F.col(_GKEY), *order, F.col(_TIE)]
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange.  Both passes below read it through exchange reuse, so they see the
-    # same range bounds and partition ids; a session without exchange reuse gets
-    # the sorted rows written once with a reliable checkpoint instead.
-    out = (
-        keyed.repartitionByRange(n, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(_PID, F.spark_partition_id())
-    )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        out = out.checkpoint(eager=True)
-    return out
-
 
-def _group_index(keys: pd.Series, prev_key: str | None, prev_gix: int) -> pd.Series:
-    """Partition-local group index, continuing across Arrow batches."""
-    changed = keys.ne(keys.shift(1))
-    changed.iloc[0] = prev_key is None or keys.iloc[0] != prev_key
-    return prev_gix + changed.cumsum().astype("int64")
+_GROUP, _TIE, _RANGE = "__group", "__tie", "__range"
 
 
-def _local_rank(batches: Iterator[pd.DataFrame], out_col: str) -> Iterator[pd.DataFrame]:
-    prev_key, prev_gix, prev_run = None, -1, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        gix = _group_index(pdf[_GKEY], prev_key, prev_gix)
-        rank = pdf.groupby(gix.values, sort=False).cumcount().astype("int64") + 1
-        carried = (gix == prev_gix).values
-        rank = rank.where(~carried, rank + prev_run)
-        pdf[_GIX] = gix.values
-        pdf[out_col] = rank.values
-        prev_run = int(rank.iloc[-1])
-        prev_key, prev_gix = pdf[_GKEY].iloc[-1], int(gix.iloc[-1])
-        yield pdf
+def _sorted_ranges(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    group = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
+    keyed = df.withColumns({_GROUP: group, _TIE: F.monotonically_increasing_id()})
+    return keyed.repartitionByRange(F.col(_GROUP), *order, F.col(_TIE)).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
 
 
-def _count_summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First and last group of the partition with their row counts."""
-    pid = None
-    first_key = last_key = None
-    first_cnt = last_cnt = 0
-    last_gix = -1
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pid = int(pdf[_PID].iloc[0])
-        gix = _group_index(pdf[_GKEY], last_key, last_gix)
-        counts = gix.value_counts(sort=False)
-        if first_key is None:
-            first_key = pdf[_GKEY].iloc[0]
-        g_last = int(gix.iloc[-1])
-        first_cnt += int(counts.get(0, 0))
-        last_cnt = (last_cnt if g_last == last_gix else 0) + int(counts[g_last])
-        last_key, last_gix = pdf[_GKEY].iloc[-1], g_last
-    if pid is None:
-        return
-    yield pd.DataFrame(
-        {
-            "role": ["first", "last"],
-            _PID: [pid, pid],
-            _GKEY: [first_key, last_key],
-            _GIX: [0, last_gix],
-            "stat": [first_cnt, last_cnt],
-        }
-    )
-
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("role", T.StringType()),
-        T.StructField(_PID, T.IntegerType()),
-        T.StructField(_GKEY, T.StringType()),
-        T.StructField(_GIX, T.LongType()),
-        T.StructField("stat", T.LongType()),
-    ]
-)
+def _with_carry(ranges: DataFrame, summary: DataFrame, carry: Column, name: str) -> DataFrame:
+    """Join each row to the carry of its (range, group); only groups that span ranges have one."""
+    spans = F.count(F.lit(1)).over(Window.partitionBy(_GROUP)) > 1
+    carries = summary.withColumns({name: carry, "__spans": spans}).where("__spans").select(_RANGE, _GROUP, name)
+    return ranges.join(carries, [_RANGE, _GROUP], "left")
 
 
-def rank_in_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    out_col: str = "rank",
-) -> DataFrame:
+def rank_in_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], out_col: str = "rank") -> DataFrame:
     """Add ``out_col``: 1, 2, 3 ... in ``order`` within each group of ``group_cols``.
 
     With no group columns the whole table is one group, so this is a global
     position.  Rows that tie on every order key take distinct positions in
     either order.
     """
-    s = _sorted_partitions(df, group_cols, order)
-    out_schema = T.StructType(
-        s.schema.fields + [T.StructField(_GIX, T.LongType()), T.StructField(out_col, T.LongType())]
-    )
-    local = s.mapInPandas(lambda it: _local_rank(it, out_col), out_schema)
-    summary = s.mapInPandas(_count_summary, _SUMMARY_SCHEMA)
-    contrib = F.when(F.col("role") == "last", F.col("stat")).otherwise(F.lit(0))
-    w = (
-        Window.partitionBy(_GKEY)
-        .orderBy(_PID, F.when(F.col("role") == "first", 0).otherwise(1))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        summary.withColumn("__offset", F.coalesce(F.sum(contrib).over(w), F.lit(0)))
-        .where(F.col("role") == "first")
-        .select(_PID, _GIX, "__offset")
-    )
-    # At most one row per partition: a proven size bound for the broadcast.
-    joined = local.join(F.broadcast(offsets), [_PID, _GIX], "left")
-    return joined.withColumn(out_col, F.col(out_col) + F.coalesce(F.col("__offset"), F.lit(0))).drop(
-        "__offset", _GKEY, _TIE, _PID, _GIX
-    )
-
-
-def _local_following_min(
-    batches: Iterator[pd.DataFrame], order_col: str, value_col: str, out_col: str
-) -> Iterator[pd.DataFrame]:
-    """Per row, the minimum ``value_col`` over later rows of its group with a greater ``order_col``.
-
-    The result for a group's last rows in a partition depends on later
-    partitions, so the whole partition is buffered before yielding; partitions
-    are bounded by range partitioning.
-    """
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    gix = _group_index(pdf[_GKEY], None, -1)
-    pdf[_GIX] = gix.values
-    per_line = pdf.groupby([_GIX, order_col], sort=False)[value_col].min().reset_index()
-    # Rows arrive sorted by (group, order), so per_line is too; a reversed
-    # running minimum, shifted by one line, gives the minimum over later lines.
-    rev = per_line.iloc[::-1]
-    run = rev.groupby(_GIX, sort=False)[value_col].cummin()
-    shifted = run.groupby(rev[_GIX].values, sort=False).shift(1)
-    per_line["__lm"] = shifted.iloc[::-1].values
-    merged = pdf.merge(per_line[[_GIX, order_col, "__lm"]], on=[_GIX, order_col], how="left")
-    merged[out_col] = merged["__lm"]
-    yield merged.drop(columns=["__lm"])
-
-
-def _min_summary(batches: Iterator[pd.DataFrame], value_col: str) -> Iterator[pd.DataFrame]:
-    """First and last group of the partition with the minimum ``value_col`` of each."""
-    pid = None
-    first_key = last_key = None
-    first_min = last_min = None
-    last_gix = -1
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pid = int(pdf[_PID].iloc[0])
-        gix = _group_index(pdf[_GKEY], last_key, last_gix)
-        mins = pdf[value_col].groupby(gix.values, sort=False).min()
-        if first_key is None:
-            first_key = pdf[_GKEY].iloc[0]
-        g_last = int(gix.iloc[-1])
-        if 0 in mins.index:
-            first_min = mins[0] if first_min is None else min(first_min, mins[0])
-        m_last = mins[g_last]
-        last_min = min(last_min, m_last) if g_last == last_gix else m_last
-        last_key, last_gix = pdf[_GKEY].iloc[-1], g_last
-    if pid is None:
-        return
-    yield pd.DataFrame(
-        {
-            "role": ["first", "last"],
-            _PID: [pid, pid],
-            _GKEY: [first_key, last_key],
-            _GIX: [0, last_gix],
-            "stat": [first_min, last_min],
-        }
-    )
+    ranges = _sorted_ranges(df, group_cols, order)
+    counts = ranges.groupBy(_RANGE, _GROUP).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranges.withColumn(out_col, F.row_number().over(Window.partitionBy(_RANGE, _GROUP).orderBy(*order, _TIE)))
+    carried = _with_carry(ranked, counts, F.sum("__n").over(before), "__before")
+    return carried.withColumn(out_col, F.col(out_col) + F.coalesce("__before", F.lit(0))).select(*df.columns, out_col)
 
 
-def min_of_following(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-) -> DataFrame:
+def min_of_following(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the minimum ``value_col`` over rows of the same group whose ``order_col`` is greater.
 
     NULL when no such row exists.  Rows are first reduced to one per
     (group, order value) by a partial aggregate, so copies collapse before the
     scan and every scanned key is unique; the answers join back null-safely.
     """
-    keys = df.groupBy(*group_cols, order_col).agg(F.min(value_col).alias("__vmin"))
-    s = _sorted_partitions(keys, group_cols, [F.col(order_col).asc()])
-    value_type = df.schema[value_col].dataType
-    out_schema = T.StructType(
-        s.schema.fields + [T.StructField(_GIX, T.LongType()), T.StructField(out_col, value_type)]
-    )
-    local = s.mapInPandas(lambda it: _local_following_min(it, order_col, "__vmin", out_col), out_schema)
-    summary_schema = T.StructType(
-        [f for f in _SUMMARY_SCHEMA.fields if f.name != "stat"] + [T.StructField("stat", value_type)]
-    )
-    summary = s.mapInPandas(lambda it: _min_summary(it, "__vmin"), summary_schema)
-    w = (
-        Window.partitionBy(_GKEY)
-        .orderBy(_PID, F.when(F.col("role") == "first", 0).otherwise(1))
-        .rowsBetween(1, Window.unboundedFollowing)
-    )
-    later = F.when(F.col("role") == "first", F.col("stat"))
-    carries = (
-        summary.withColumn("__carry", F.min(later).over(w))
-        .where(F.col("role") == "last")
-        .select(_PID, _GIX, "__carry")
-    )
-    # At most one row per partition: a proven size bound for the broadcast.
-    answers = (
-        local.join(F.broadcast(carries), [_PID, _GIX], "left")
-        .select(
-            *[F.col(c).alias(f"__k_{c}") for c in (*group_cols, order_col)],
-            F.least(F.col(out_col), F.col("__carry")).alias(out_col),
-        )
+    keys = df.groupBy(*group_cols, order_col).agg(F.min(value_col).alias("__value"))
+    ranges = _sorted_ranges(keys, group_cols, [F.col(order_col).asc()])
+    least = ranges.groupBy(_RANGE, _GROUP).agg(F.min("__value").alias("__least"))
+    later_ranges = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(1, Window.unboundedFollowing)
+    earlier_rows = Window.partitionBy(_RANGE, _GROUP).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranges.withColumn(out_col, F.min("__value").over(earlier_rows))
+    key_cols = (*group_cols, order_col)
+    answers = _with_carry(local, least, F.min("__least").over(later_ranges), "__later").select(
+        *[F.col(c).alias(f"__k_{c}") for c in key_cols], F.least(out_col, "__later").alias(out_col)
     )
-    cond = [df[c].eqNullSafe(answers[f"__k_{c}"]) for c in (*group_cols, order_col)]
-    return df.join(answers, cond, "left").drop(*[f"__k_{c}" for c in (*group_cols, order_col)])
+    same = [df[c].eqNullSafe(answers[f"__k_{c}"]) for c in key_cols]
+    return df.join(answers, same, "left").drop(*[f"__k_{c}" for c in key_cols])

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from recordforge import entity
 from recordforge.functions.dates import parse_date
-from recordforge.operators.lookup import lookup_keys
 from recordforge.operators.ordered import min_of_following
 
 
@@ -86,23 +85,18 @@ def unmapped_values(
 ) -> DataFrame:
     """(field, value, rows): source values no alias of the field matches, ignoring case.
 
-    Counts are aggregated before the anti-join, so only distinct values meet
-    the lookup.
+    All fields are stacked in one scan, and counts are aggregated before the
+    anti-join, so only distinct values meet the lookup.
     """
-    parts = []
-    for field, source, _ in steps:
-        counts = (
-            trimmed.where(F.col(source).isNotNull())
-            .groupBy(F.col(source).alias("value"))
-            .agg(F.count("*").alias("rows"))
-        )
-        keys = lookup_keys(value_map, field, "__k_").select(F.col("__k_key").alias("__key"))
-        miss = counts.join(keys, F.upper(F.col("value")) == F.col("__key"), "left_anti")
-        parts.append(miss.select(F.lit(field).alias("field"), "value", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(s).alias("value")) for f, s, _ in steps]))
+    counts = (
+        trimmed.select(pairs.alias("p"))
+        .where("p.value is not null")
+        .groupBy(F.col("p.field").alias("field"), F.col("p.value").alias("value"))
+        .agg(F.count("*").alias("rows"))
+    )
+    keys = value_map.select(F.col("field").alias("__field"), F.upper("alias").alias("__key"))
+    return counts.join(keys, (F.col("field") == F.col("__field")) & (F.upper("value") == F.col("__key")), "left_anti")
 
 
 def unparsed_dates(trimmed: DataFrame, formats: dict[str, Sequence[str]] | None = None) -> DataFrame:

@@ -132,7 +132,7 @@ def upsert(
     base = F.coalesce(registry.select(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")
     inserts = (
         batch.withColumns({"__kind": kind, "__value": value})
-        .join(r.select("__kind", "__value").where(F.col("__kind").isNotNull()), ["__kind", "__value"], "left_anti")
+        .join(r.select("__kind", "__value").where(F.col("__kind").isNotNull()).distinct(), ["__kind", "__value"], "left_anti")
         .select(
             (base + F.lit(1) + F.monotonically_increasing_id()).alias(id_col),
             *cols,

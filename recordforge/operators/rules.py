@@ -122,14 +122,19 @@ def validation_flags(df: DataFrame, rules: Sequence[Rule] | None = None, verdict
 
 
 def reasons_array(rules: Sequence[Rule] | None = None) -> Column:
-    """Labels of every FALSE flag, in rule order; NULL flags add nothing."""
+    """Labels of every FALSE flag, in rule order.
+
+    NULL flags add nothing, unless nothing else says why a row is blocked: then
+    the rules that block it on unknown values give their labels.
+    """
     rules = list(rules) if rules is not None else entity_rules()
-    return F.array_compact(F.array(*[F.when(~F.col(r.flag), F.lit(r.reason)) for r in rules]))
+    failed = F.array_compact(F.array(*[F.when(~F.col(r.flag), F.lit(r.reason)) for r in rules]))
+    unknown = F.array(*[F.when(~F.coalesce(r.blocking(), F.lit(False)), F.lit(r.reason)) for r in rules if r.blocking is not None])
+    return F.when(F.size(failed) > 0, failed).otherwise(F.array_compact(unknown))
 
 
 def rejection_reasons(rules: Sequence[Rule] | None = None, sep: str = "; ") -> Column:
-    rules = list(rules) if rules is not None else entity_rules()
-    return F.concat_ws(sep, *[F.when(~F.col(r.flag), F.lit(r.reason)) for r in rules])
+    return F.array_join(reasons_array(rules), sep)
 
 
 def split_valid(flagged: DataFrame, verdict: str = "is_valid") -> tuple[DataFrame, DataFrame]:
@@ -143,10 +148,11 @@ def quarantine_reasons(
     fields: Sequence[str] = entity.QUARANTINE_FIELDS,
     date_fields: Sequence[str] = entity.DATE_FIELDS,
     verdict: str = "is_valid",
+    date_format: str = entity.OUTPUT_DATE_FORMAT,
 ) -> DataFrame:
     """Rejected rows: the quarantine fields with dates as text, then ``rejection_reasons``."""
     cols = [
-        F.date_format(F.col(c), entity.OUTPUT_DATE_FORMAT).alias(c) if c in date_fields else F.col(c)
+        F.date_format(F.col(c), date_format).alias(c) if c in date_fields else F.col(c)
         for c in fields
     ]
     return flagged.where(~F.col(verdict)).select(*cols, rejection_reasons(rules).alias("rejection_reasons"))

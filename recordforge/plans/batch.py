@@ -121,6 +121,8 @@ def run(
     json_report: bool = False,
 ) -> RunOutputs:
     """Execute a whole run, writing under ``out_root``; returns the loaded rows and outputs."""
+    # One reading of the source serves the load and the report, whatever happens to the source meanwhile.
+    raw = spark.read.parquet(write_table(raw, f"{out_root}/raw"))
     p = plan(raw, value_map, settings)
     flagged_path = write_table(p.flagged, f"{out_root}/flagged")
     flagged = spark.read.parquet(flagged_path)
@@ -131,13 +133,9 @@ def run(
     to_append = add_load_columns(loaded, run_time, existing)
     write_table(to_append, registry_path, mode="append")
 
-    q_path = write_quarantine(quarantine_reasons(flagged, p.settings.rules()), f"{out_root}/quarantine", run_time)
+    q_path = write_quarantine(quarantine_reasons(flagged, p.settings.rules(), date_format=p.settings.output_date_format), f"{out_root}/quarantine", run_time)
     rep = report(p, flagged, value_map)
     rep_path = write_table(rep, f"{out_root}/report")
     if json_report:
         write_json_document(metrics.quality_report_json(spark.read.parquet(rep_path)), f"{out_root}/report_json")
     return RunOutputs(loaded, flagged, q_path, spark.read.parquet(rep_path), rep_path, registry_path)
-
-
-def restrict_files(raw: DataFrame, files: Sequence[str], file_col: str = entity.SOURCE_FILE) -> DataFrame:
-    return raw.where(F.col(file_col).isin(list(files)))

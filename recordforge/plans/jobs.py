@@ -23,12 +23,12 @@ from recordforge.operators import profile as P
 from recordforge.operators import registry as R
 from recordforge.operators import rules as V
 from recordforge.operators import target as T
-from recordforge.operators.lookup import Lookups, literal_lookup, load_lookups, with_lookup
+from recordforge.operators.lookup import Lookups, literal_lookup, load_lookups
 from recordforge.plans import batch
 from recordforge.plans.settings import PipelineSettings
 from recordforge.plans.sqlsteps import packaged_steps, sql_chain, sql_step
 from recordforge.sources import jdbc
-from recordforge.sources.readers import read_extract, read_format, spread
+from recordforge.sources.readers import read_extract, read_format
 from recordforge.sources.sinks import read_text_folder, write_audit, write_quarantine, write_table
 
 PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
@@ -38,7 +38,7 @@ PROV = (entity.SOURCE_FILE, entity.SOURCE_LINE)
 
 
 def extract(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_extract(spark, f"{tables}/entity_extract.parquet"), PROV)
+    return read_extract(spark, f"{tables}/entity_extract.parquet")
 
 
 def value_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,7 +46,7 @@ def value_map(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookups(spark: SparkSession, tables: str) -> Lookups:
-    """The lookup table, as literal maps while it is small."""
+    """The lookup table, checked and as literal maps."""
     return load_lookups(value_map(spark, tables))
 
 
@@ -84,7 +84,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # ----------------------------------------------------------------------------- cleansing
@@ -113,8 +113,6 @@ def map_values(spark: SparkSession, tables: str) -> DataFrame:
     """Per row and lookup field: source, value before, value after and whether an alias matched."""
     t = trimmed(spark, tables)
     lk = lookups(spark, tables)
-    if lk.maps is None:
-        return _map_values_by_join(t, lk.table)
     cols = []
     for field, source, target in entity.LOOKUP_STEPS:
         m = lk.literal(field)
@@ -135,29 +133,6 @@ def map_values(spark: SparkSession, tables: str) -> DataFrame:
     return t.select(*PROV, entity.ID, F.explode(F.array(*cols)).alias("__m")).select(*PROV, entity.ID, "__m.*")
 
 
-def _map_values_by_join(t: DataFrame, vm: DataFrame) -> DataFrame:
-    parts = []
-    for field, source, target in entity.LOOKUP_STEPS:
-        pre = f"__lk_{field}_"
-        j = with_lookup(t, vm, field, source, pre)
-        hit = F.coalesce(F.col(f"{pre}hit"), F.lit(False))
-        parts.append(
-            j.select(
-                *PROV,
-                entity.ID,
-                F.lit(field).alias("field"),
-                F.col(source).alias("source_value"),
-                F.col(target).alias("before_value"),
-                F.when(hit, F.col(f"{pre}value")).otherwise(F.col(target)).alias("after_value"),
-                hit.alias("hit"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def standardize_country(spark: SparkSession, tables: str) -> DataFrame:
     return C.standardize_country(trimmed(spark, tables), lookups(spark, tables))
 
@@ -484,13 +459,14 @@ def configured_batch_load(spark: SparkSession, tables: str, document: dict | Non
     return _run(spark, tables, "configured_batch_load", settings).loaded
 
 
-def load_pending_files(spark: SparkSession, tables: str) -> DataFrame:
+def load_pending_files(spark: SparkSession, tables: str, log_path: str | None = None) -> DataFrame:
+    """Load the files that no attempt has loaded yet; with a lasting ``log_path``, a rerun loads only what is new."""
     from recordforge.plans.pending import load_pending
 
     log = spark.read.parquet(f"{tables}/load_log.parquet")
     out = run_folder(spark, "load_pending_files")
     return load_pending(
-        spark, extract(spark, tables), lookups(spark, tables), log, out, f"{out}/load_log", now()
+        spark, extract(spark, tables), lookups(spark, tables), log, out, log_path or f"{out}/load_log", now()
     ).loaded
 
 
@@ -529,8 +505,9 @@ def write_jdbc_job(spark: SparkSession, tables: str, url: str | None = None) ->
     """Append the loaded rows to an embedded database table and read the table back."""
     url = url or f"jdbc:derby:memory:registry_{uuid.uuid4().hex[:8]};create=true"
     table = "entities"
-    jdbc.run_statement(spark, url, jdbc.registry_ddl(table), "SELECT 1 AS ok FROM SYSIBM.SYSDUMMY1")
-    jdbc.write_jdbc(targeted(spark, tables), url, table)
+    jdbc.run_statement(spark, url, jdbc.registry_ddl(table, database=jdbc.database_of(url)), "SELECT 1 AS ok FROM SYSIBM.SYSDUMMY1")
+    rows = write_table(targeted(spark, tables), f"{run_folder(spark, 'write_jdbc')}/rows")
+    jdbc.write_jdbc(spark.read.parquet(rows), url, table)
     back = jdbc.read_jdbc(spark, url, table)
     return back.select(
         F.col("entity_id").cast("bigint"),

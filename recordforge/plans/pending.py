@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordforge import entity
@@ -18,14 +18,19 @@ def succeeded_files(log: DataFrame) -> DataFrame:
     return log.where(F.col("outcome") == "succeeded").select("source_file").distinct()
 
 
+def pending_files(raw: DataFrame, log: DataFrame, file_col: str = entity.SOURCE_FILE) -> list[str]:
+    """Names of the source files with no successful attempt in ``log``, in order."""
+    names = raw.select(F.col(file_col).alias("source_file")).distinct().join(succeeded_files(log), "source_file", "left_anti")
+    return [r["source_file"] for r in names.orderBy("source_file").collect()]
+
+
 def pending_rows(raw: DataFrame, log: DataFrame, file_col: str = entity.SOURCE_FILE) -> DataFrame:
     """Rows of files with no successful attempt in ``log``.
 
-    An anti-join on the file name; with a source partitioned by file, the
-    successful files' partitions are the ones a filter on the log prunes.
+    The file names become a filter on the scan, which skips the partitions and
+    row groups of other files.
     """
-    done = succeeded_files(log).withColumnRenamed("source_file", "__done")
-    return raw.join(done, F.col(file_col) == F.col("__done"), "left_anti")
+    return raw.where(F.col(file_col).isin(pending_files(raw, log, file_col)))
 
 
 @dataclass(frozen=True)
@@ -47,50 +52,34 @@ def load_pending(
 ) -> PendingOutputs:
     """Run the batch over pending files only, then append one attempt per processed file to ``log_path``.
 
+    Attempts that earlier runs left at ``log_path`` count like those of ``log``.
     Deduplication spans all pending rows together.  On failure the attempts
     are recorded as failed with the error, and the error is raised again.
     """
-    todo = pending_rows(raw, log)
-    max_run = log.select(F.max("run_id")).scalar()
-    started = run_time
+    earlier = batch.read_optional(spark, log_path)
+    attempts = log if earlier is None else log.unionByName(earlier, allowMissingColumns=True)
+    files = pending_files(raw, attempts)
+    last_run = attempts.agg(F.max("run_id")).first()[0] or 0
+    todo = raw.where(F.col(entity.SOURCE_FILE).isin(files))
     try:
         out = batch.run(spark, todo, value_map, out_root, run_time, settings)
-        outcome, message = "succeeded", None
     except Exception as e:
-        outcome, message, out = "failed", str(e)[:1000], None
-        _record(spark, todo, max_run, started, outcome, message, log_path)
+        _record(spark, files, last_run, run_time, "failed", str(e), log_path)
         raise
-    _record(spark, spark.read.parquet(f"{out_root}/flagged"), max_run, started, outcome, message, log_path, raw_rows=todo)
+    _record(spark, files, last_run, run_time, "succeeded", None, log_path)
     return PendingOutputs(out.loaded, log_path, out)
 
 
 def _record(
-    spark: SparkSession,
-    rows: DataFrame,
-    max_run,
-    started: dt.datetime,
-    outcome: str,
-    message: str | None,
-    log_path: str,
-    raw_rows: DataFrame | None = None,
+    spark: SparkSession, files: list[str], last_run: int, started: dt.datetime, outcome: str, message: str | None, log_path: str
 ) -> None:
-    """Append one attempt per processed file; run ids continue after the log's largest.
-
-    The numbering window has no partition key, but its input is the list of
-    processed files, which is bounded by the file count, not the row count.
-    """
-    source = raw_rows if raw_rows is not None else rows
-    files = source.select(entity.SOURCE_FILE).distinct()
-    base = F.coalesce(max_run, F.lit(0)).cast("bigint")
-    attempts = files.select(
-        (base + F.row_number().over(Window.orderBy(entity.SOURCE_FILE))).cast("bigint").alias("run_id"),
-        F.col(entity.SOURCE_FILE).alias("source_file"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.current_timestamp().alias("finished_at"),
-        F.lit(outcome).alias("outcome"),
-        F.lit(message).cast("string").alias("error_message"),
-    )
-    write_table(attempts, log_path, mode="append")
+    """Append one attempt per processed file; run ids continue after the log's largest."""
+    rows = [(last_run + k, name, started, outcome, message) for k, name in enumerate(files, 1)]
+    attempts = spark.createDataFrame(
+        rows, "run_id bigint, source_file string, started_at timestamp, outcome string, error_message string"
+    ).withColumn("finished_at", F.current_timestamp())
+    if rows:
+        write_table(attempts, log_path, mode="append")
 
 
 def verify_append(spark: SparkSession, registry_path: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:

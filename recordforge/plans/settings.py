@@ -7,7 +7,7 @@ before any data is read, so a typo fails the run up front.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from recordforge import entity
@@ -36,7 +36,6 @@ class PipelineSettings:
     strict_lengths: bool = False
     state_needs_country: str | None = None
     keep: str = "most_complete"
-    extra: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def incorporation_formats(self) -> tuple[str, ...]:
@@ -59,7 +58,12 @@ class PipelineSettings:
         )
 
     @classmethod
-    def from_document(cls, doc: Mapping[str, Any], columns: Sequence[str] = entity.FIELDS) -> PipelineSettings:
+    def from_document(
+        cls,
+        doc: Mapping[str, Any],
+        columns: Sequence[str] = entity.FIELDS,
+        lookup_fields: Sequence[str] = tuple(dict.fromkeys(step[0] for step in entity.LOOKUP_STEPS)),
+    ) -> PipelineSettings:
         """Build settings from a nested document; unknown keys or columns raise ``SettingsError``.
 
         Accepted sections: ``dates`` (priority, formats, century_start,
@@ -115,6 +119,8 @@ class PipelineSettings:
             for s in steps:
                 if len(s) != 3:
                     raise SettingsError(f"a lookup step is [field, source, target], got {s!r}")
+                if s[0] not in lookup_fields:
+                    raise SettingsError(f"unknown lookup field {s[0]!r}")
                 for c in s[1:]:
                     if c not in cols:
                         raise SettingsError(f"lookup names unknown column {c!r}")
@@ -151,6 +157,3 @@ class PipelineSettings:
                 raise SettingsError(f"unknown deduplication preference {keep!r}")
             out = replace(out, keep=keep)
         return out
-
-
-SETTING_NAMES = tuple(f.name for f in fields(PipelineSettings))

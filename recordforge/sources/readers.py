@@ -76,24 +76,3 @@ def extract_table_schema() -> T.StructType:
 def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a parquet extract under the explicit text schema with provenance columns."""
     return spark.read.schema(schema or extract_table_schema()).parquet(path)
-
-
-def spread(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A file with one row group is read by one task, which then does all the
-    cleaning alone.  When the scan already has at least as many partitions as
-    there are cores (any large input), this returns ``df`` unchanged and adds
-    no shuffle.  Counting partitions plans the scan but runs no job.
-
-    Rows are then sorted within each new partition by ``order``, columns that
-    tell rows apart (rows equal in them must be exact copies), so a recomputed
-    partition has its rows in the same order as the first attempt, as a file
-    scan does; operators that number rows by position stay stable under
-    retries.  Only ``order`` joins the columns the scan must read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    out = df.repartition(cores)
-    return out.sortWithinPartitions(*order) if order else out

@@ -52,14 +52,14 @@ def test_min_of_following_matches_brute_force(spark):
         assert r.m == (min(later) if later else None)
 
 
-def test_rank_without_exchange_reuse(spark):
-    df = data(spark, seed=8, n=800)
-    spark.conf.set("spark.sql.exchange.reuse", "false")
+def test_times_survive_the_repeated_autumn_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        ranked = rank_in_groups(df, ["g"], [F.col("v").asc()], "r").collect()
+        df = spark.range(7200).select(F.lit("a").alias("g"), "id", F.timestamp_seconds(F.lit(1793507400) + F.col("id")).alias("t"))
+        got = min_of_following(df, ["g"], "id", "t", "m").where("id < 7199 and unix_seconds(m) <> unix_seconds(t) + 1")
+        assert got.count() == 0
+        ranked = rank_in_groups(df, ["g"], [F.col("t")], "r")
+        assert ranked.where("unix_seconds(t) <> 1793507400 + r - 1").count() == 0
     finally:
-        spark.conf.set("spark.sql.exchange.reuse", "true")
-    by_group = {}
-    for row in ranked:
-        by_group.setdefault(row.g, []).append(row.r)
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_group.values())
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -38,11 +38,14 @@ def test_deduplicate_shuffles_once_with_a_partial_limit(spark):
     assert "SortMergeJoin" not in p
 
 
-def test_rank_scan_reuses_its_range_exchange(spark):
-    df = jobs.dedup_flagged(spark, SMALL)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in text and "ReusedExchange" in text
+def test_rank_scan_has_no_python(spark):
+    text = plan(jobs.dedup_flagged(spark, SMALL)) + plan(jobs.sort_by_id(spark, SMALL)) + plan(jobs.late_rows(spark, SMALL))
+    assert "Window" in text and "Python" not in text and "InPandas" not in text
+
+
+def test_unmapped_values_scans_once(spark):
+    text = plan(jobs.unmapped_values(spark, SMALL))
+    assert text.count("entity_extract.parquet") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark):
@@ -50,9 +53,3 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = df.select("EntityID")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,x.csv)]" in text
     assert "ReadSchema: struct<EntityID:string,source_file:string>" in text
-
-
-def test_spread_scan_reads_only_used_and_order_columns(spark):
-    df = jobs.extract(spark, SMALL).where(F.col("source_file") == "x.csv").select("EntityID")
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<EntityID:string,source_file:string,source_line:bigint>" in text
