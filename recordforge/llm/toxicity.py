@@ -27,7 +27,7 @@ from recordforge.llm.words import text_slices, word_hashes, word_spans
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
-}
+}
 _SIGNS = re.escape("".join(LOOKALIKES))
 _DISGUISED = re.compile(
     rf"(?<![^\W_])(?:[^\W\d_][ .\-_]){{3,}}[^\W\d_](?![^\W_])"
