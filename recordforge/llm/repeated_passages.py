@@ -1,8 +1,9 @@
 """Passages that occur in several documents, by content-defined chunks.
 
-A gear rolling hash over the last 16 bytes cuts each text where a word begins,
-so the cuts depend on the text around them alone and an insertion moves only
-the chunk it falls into.  Neighbouring chunks are deduplicated in pairs by
+A gear rolling hash over the last 16 bytes is read where each word begins, and a
+text is cut where it is smaller than at the neighbouring words.  So the cuts
+depend on the text around them alone, come at fairly even distances, and an
+insertion moves only the chunk it falls into.  Neighbouring chunks are deduplicated in pairs by
 digest: a pair that two documents share continues a passage, while common
 lines that merely stand next to each other do not.
 """
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from recordforge.llm.words import mix, text_slices, word_hashes, word_spans
 
-#: One word in CUT_EVERY begins a chunk.
-CUT_EVERY = 5
+#: A cut has the smallest hash among so many words on either side; a chunk has about twice as many.
+NEIGHBOURS = 2
 #: The rolling hash forgets what lies further back.
 GEAR_BYTES = 16
 _GEAR = (mix(np.arange(1001, 1257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -46,9 +47,17 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begins[starts] = True
     n_before = np.concatenate(([0], np.cumsum(begins)))
     begins |= data >= 0xE0
-    begins[0:1] = False
     at = np.flatnonzero(begins)
-    cut = at[(gear_hash(data)[at - 1] >> np.uint32(8)) % np.uint32(CUT_EVERY) == 0]
+    owner = np.searchsorted(offsets, at, "right") - 1
+    whole = at - offsets[owner] >= GEAR_BYTES  # closer to its start, the hash would reach into another text
+    at, owner = at[whole], owner[whole]
+    value = gear_hash(data)[at - 1]
+    least = np.ones(len(at), bool)
+    for k in range(1, NEIGHBOURS + 1):
+        near = owner[k:] == owner[:-k]
+        least[k:] &= ~near | (value[k:] < value[:-k])
+        least[:-k] &= ~near | (value[:-k] <= value[k:])
+    cut = at[least]
     filled = offsets[:-1][np.diff(offsets) > 0]
     starts = np.unique(np.concatenate((filled, cut)))
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
@@ -91,9 +100,9 @@ def _runs(least_words: int):
                     passages = []
                     for i, j in zip(cuts, np.append(cuts[1:], len(places)), strict=True):
                         low, high = a + places[i], min(a + places[j - 1] + 1, b - 1)  # the last pair ends with the chunk after it
-                        # The cuts in a passage's first bytes still depend on the text before it.
+                        # Cuts at a passage's very ends still depend on the text around it.
                         earliest = max(offsets[k], starts[max(a, low - 1)] - GEAR_BYTES)
-                        if n_before[ends[min(b - 1, high + 1)]] - n_before[earliest] > least_words:
+                        if n_before[ends[min(b - 1, high + 1)]] - n_before[earliest] + 2 * NEIGHBOURS > least_words:
                             passages.append(
                                 {
                                     "start": int(starts[low] - offsets[k]),

@@ -43,6 +43,9 @@ _SYMBOL[[*range(65, 91)]] = _SYMBOL[[*range(97, 123)]] = np.arange(1, 27)
 _SYMBOL[:65][~np.isin(np.arange(65), np.arange(48, 58))] = 0
 _SYMBOLS = 28
 
+#: What it costs to read a letter of a run as mere emphasis, as a log probability.
+REPEAT_COST = 2.0
+
 BINS = 1 << 17
 PREFIXES = (4, 6, 8)
 #: The classifier learns weights for so many word beginnings, from so many labelled rows at most.
@@ -95,8 +98,8 @@ class Decoder:
                     value = score + self.letters[a][b][symbol] - math.log(len(readings))
                     if value > after.get((b, symbol), (-math.inf, ""))[0]:
                         after[b, symbol] = value, out + letter
-                if run and score > after.get((a, b), (-math.inf, ""))[0]:
-                    after[a, b] = score, out
+                if run and score - REPEAT_COST > after.get((a, b), (-math.inf, ""))[0]:
+                    after[a, b] = score - REPEAT_COST, out
             best = after
         return max((score + self.letters[a][b][0], out) for (a, b), (score, out) in best.items())[1]
 
