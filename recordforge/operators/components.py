@@ -32,8 +32,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return onward.unionByName(s.select("node", F.col("least").alias("other"))).distinct()
 
 
-def _mark(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first())
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none: then no step changes anything."""
+    ends = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                F.struct(F.col("other").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+            )
+        ).alias("end")
+    ).select("end.*")
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.where("up + down > 1 and up > 0").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,15 +54,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ignored.  An empty table gives an empty result.
     """
     proper = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    current = (
-        proper.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")).distinct().checkpoint()
-    )
-    mark = _mark(current)
-    while True:
-        current = _small_star(_large_star(current).unionByName(current.where(F.col("node") == F.col("other")))).checkpoint()
-        new = _mark(current)
-        if new == mark:
-            break
-        mark = new
-    roots = current.select(F.col("other").alias("node"), F.col("other").alias("label"))
-    return current.select("node", F.col("other").alias("label")).unionByName(roots).distinct()
+    known = proper.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")).distinct().checkpoint()
+    current = known.where(F.col("node") != F.col("other"))
+    while not _is_settled(current):
+        current = _small_star(_large_star(current)).checkpoint()
+    loops = known.where(F.col("node") == F.col("other"))
+    pairs = current.unionByName(current.select(F.col("other").alias("node"), "other")).unionByName(loops)
+    return pairs.groupBy("node").agg(F.min("other").alias("label"))
