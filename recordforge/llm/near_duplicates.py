@@ -11,9 +11,14 @@ of that bucket, whatever the bucket's size, which takes one row for each
 member.  The connected groups of these ties hold every pair that agrees on
 some band.  Inside a group, the estimate from the registers, corrected for
 chance collisions, says which pairs are worth confirming, and the full shingle
-sets decide.  A large group is cut into blocks, and each pair of blocks is one
-unit of work that returns at most one link for each of its classes: those
-that join what is not joined yet.
+sets decide.  One unit of work returns at most one link for each of its
+classes: those that join what is not joined yet.
+
+A large group is cut into blocks.  First each block is confirmed alone, along
+with a few pilots that all blocks of the group get, so near copies of one text
+join at a cost that grows with their number and not with its square.  Then
+only classes that share a bucket with a class they are not joined to are
+looked at again, and those outside the group's main component meet all others.
 
 At the default 32 bands of 6 registers, a pair at similarity 0.85 agrees on no
 band with probability 3e-7, at 0.8 with 6e-5.
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordforge.llm.words import mix, shingle_sets
@@ -37,6 +42,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 #: Classes and shingles that a block of a large group holds on average.
 BLOCK_CLASSES, BLOCK_SHINGLES = 400, 1_000_000
+#: Classes that every block of a large group gets, on average.
+PILOTS = 32
 #: Standard errors by which an estimate may miss the threshold before a pair is given up.
 MARGIN = 5.0
 
@@ -85,7 +92,7 @@ def _sign(words: int):
 
             for s in shingle_sets(batch.column("text"), words):
                 counts.append(len(s))
-                classes.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                classes.append(_digest(s))
                 if len(s):
                     held.append(s)
                     size += len(s)
@@ -108,11 +115,16 @@ def _sign(words: int):
     return run
 
 
-def _join_within(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def _digest(shingles: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
+def _join_within(sets: list[np.ndarray], side: np.ndarray, joined: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links between sets that are at least ``percent`` similar, enough of them to connect all that links connect.
 
-    ``side`` tells the two blocks apart: pairs within one block are left to
-    the unit of work that holds this block alone, unless there is one block.
+    ``side`` tells two blocks apart: where both occur, pairs within one block
+    are left to other units of work.  Sets with the same number in ``joined``
+    are connected already.
     """
     sizes = np.array([len(s) for s in sets], np.float64)
     guess = estimated_similarity(signatures(sets), sizes)
@@ -120,7 +132,7 @@ def _join_within(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iter
     hopeful = guess >= least - MARGIN * (least * (1 - least) / REGISTERS) ** 0.5
     if side.any() and not side.all():
         hopeful &= side[:, None] != side[None, :]
-    np.fill_diagonal(hopeful, False)
+    hopeful &= joined[:, None] != joined[None, :]
     rows = np.flatnonzero(hopeful.any(axis=1))
     if not len(rows):
         return
@@ -158,15 +170,77 @@ def _join_within(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iter
 def _confirm(words: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        classes = group.column("class").to_pylist()
-        sets = list(shingle_sets(group.column("text").combine_chunks(), words))
-        side = group.column("block").to_numpy() != group.column("low").to_numpy()
-        links = [(classes[a], classes[b]) for a, b in _join_within(sets, side, percent)]
+        classes, parts = group.column("class").to_pylist(), group.column("part").to_pylist()
+        sets, rows, seen = [], [], set()
+        for k, s in enumerate(shingle_sets(group.column("text").combine_chunks(), words)):
+            # A repeated id brings its other texts along, and repeated rows bring the same one.
+            if classes[k] not in seen and _digest(s) == classes[k]:
+                seen.add(classes[k])
+                sets.append(s)
+                rows.append(k)
+        links = []
+        if len(sets) > 1:
+            side = (group.column("block").to_numpy() != group.column("low").to_numpy())[rows]
+            numbers = {part: k for k, part in enumerate(dict.fromkeys(parts))}
+            joined = np.array([numbers[parts[k]] for k in rows])
+            links = [(parts[rows[a]], parts[rows[b]]) for a, b in _join_within(sets, side, joined, percent)]
         return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
 
     return run
 
 
+def _blocks(n: Column, n_shingles: Column) -> Column:
+    return F.greatest(F.ceil(n / BLOCK_CLASSES), F.ceil(n_shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(first: Column, blocks: Column) -> Column:
+    return (first + F.pmod(F.xxhash64("class"), blocks)).cast("int")
+
+
+def _confirmed(placed: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) between the ``part`` of classes; each class meets those whose unit of work it shares.
+
+    ``placed`` has class, id, part, label, its own ``block`` and all blocks it meets in ``others``.
+    """
+    units = placed.join(own.where(F.col("id").isNotNull()), "id").withColumn("other", F.explode("others"))
+    units = units.select(
+        "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class", "part", "block", "text"
+    )
+    return units.groupBy("label", "low", "high").applyInArrow(_confirm(words, percent), "src binary, dst binary")
+
+
+def _first_links(sized: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within each block and its group's pilots; all links there are, for a group of one block."""
+    pilot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("class", F.lit(1)), F.ceil(F.col("n") / PILOTS)) == 0)
+    # A pilot joins every block as one of its own members.
+    places = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block(F.lit(0), F.col("blocks"))))
+    placed = sized.withColumn("block", F.explode(places)).withColumn("others", F.array("block")).withColumn("part", F.col("class"))
+    return _confirmed(placed, own, words, percent)
+
+
+def _last_links(sized: DataFrame, members: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components (column ``part``) of large groups that some bucket holds side by side."""
+    large = sized.where("blocks > 1").select("class", "id", "n_shingles", "label", "part")
+    banded = members.join(large.select("class", "part"), "class")
+    mixed = banded.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
+    again = large.join(banded.join(mixed.select("band"), "band").select("class").distinct(), "class").checkpoint()
+    parts = again.groupBy("label", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    main = parts.groupBy("label").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    is_main = F.col("part") == F.col("main")
+    counts = parts.join(main, "label").groupBy("label", "main").agg(
+        _blocks(F.sum(F.when(is_main, F.col("n"))), F.sum(F.when(is_main, F.col("size")))).alias("main_blocks"),
+        _blocks(F.sum(F.when(~is_main, F.col("n"))), F.sum(F.when(~is_main, F.col("size")))).alias("other_blocks"),
+    )
+    last = F.col("main_blocks") + F.col("other_blocks") - 1
+    placed = again.join(counts, "label").withColumns(
+        {
+            "block": F.when(is_main, _block(F.lit(0), F.col("main_blocks"))).otherwise(_block(F.col("main_blocks"), F.col("other_blocks"))),
+            "others": F.sequence(F.when(is_main, F.col("main_blocks")).otherwise(0), last),
+        }
+    )
+    return _confirmed(placed, own, words, percent)
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets are at least ``percent`` similar, directly or through others.
 
@@ -186,36 +260,24 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
-    )
-    members = classes.select("class", F.explode("bands").alias("band")).checkpoint()
+    ).checkpoint()
+    members = classes.select("class", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     ties = members.join(hubs.drop("n"), "band").where(F.col("class") != F.col("hub"))
-    groups = connected_components(ties.select(F.col("class").alias("src"), F.col("hub").alias("dst"))).withColumnRenamed(
-        "node", "class"
-    )
+    groups = connected_components(ties.select(F.col("class").alias("src"), F.col("hub").alias("dst")))
 
-    sized = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")
-    ).join(groups, "class").checkpoint()
-    blocks = sized.groupBy("label").agg(
-        F.greatest(
-            F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).cast("int").alias("blocks")
-    )
-    placed = sized.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    texts = placed.join(own.where(F.col("id").isNotNull()), "id")
-    units = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class", "block", "text"
+    grouped = classes.drop("bands").join(groups.withColumnRenamed("node", "class"), "class").checkpoint()
+    sizes = grouped.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")
     )
-    links = units.groupBy("label", "low", "high").applyInArrow(_confirm(words, percent), "src binary, dst binary")
-    joined = connected_components(links).withColumnRenamed("node", "class")
-
-    least = sized.select("class", "id").join(joined, "class")
-    component = least.join(
-        least.groupBy("label").agg(F.min("id").alias("component_id")), "label"
-    ).select("class", "component_id")
-    alone = signed.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("least_id"))
-    found = alone.join(component, "class", "left").select("class", F.coalesce("component_id", "least_id").alias("component_id"))
+    sized = grouped.join(sizes, "label")
+    first = connected_components(_first_links(sized, own, words, percent)).select(F.col("node").alias("class"), F.col("label").alias("part"))
+    sized = sized.join(first, "class", "left").withColumn("part", F.coalesce("part", "class")).checkpoint()
+    last = connected_components(_last_links(sized, members, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
+
+    whole = sized.select("class", "id", "part").join(last, "part", "left").select("class", "id", F.coalesce("whole", "part").alias("whole"))
+    component = whole.join(whole.groupBy("whole").agg(F.min("id").alias("component_id")), "whole").select("class", "component_id")
+    found = classes.select("class", "id").join(component, "class", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
     found = found.checkpoint()  # as a plain table, the rows of a class with very many copies can be split in the next join
     out = signed.select("id", "n_shingles", "class").join(found, "class", "left")
     component_id = F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id"))

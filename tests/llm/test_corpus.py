@@ -59,8 +59,8 @@ def fold(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_match_brute_force(spark, texts, size, percent):
+def groups_by_brute_force(texts, size, percent):
+    """(number of shingles, smallest linked row) of each text, from all pairs."""
     sets = []
     for t in texts:
         w = words(fold(t))
@@ -71,9 +71,14 @@ def test_near_duplicates_match_brute_force(spark, texts, size, percent):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((label[i], label[j]))
                 label = [a if x == b else x for x in label]
+    return [(len(s), x) for s, x in zip(sets, label, strict=True)]
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_match_brute_force(spark, texts, size, percent):
     got = near_duplicates.near_duplicates(table(spark, texts), words=size, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
-        i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)
+        i: (n, x, x == i) for i, (n, x) in enumerate(groups_by_brute_force(texts, size, percent))
     }
 
 
@@ -85,6 +90,25 @@ def test_large_groups_are_confirmed_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_links_across_blocks_of_a_large_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 7)
+    monkeypatch.setattr(near_duplicates, "PILOTS", 1)
+    chain = [prose(200)]
+    for k in range(60):  # each is near the one before; some steps are too long for a link
+        chain.append(edited(chain[-1], 9 if k % 20 == 19 else 2))
+    got = near_duplicates.near_duplicates(table(spark, chain)).collect()
+    expected = [x for _, x in groups_by_brute_force(chain, 5, 80)]
+    assert 1 < len(set(expected)) < 10
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(expected))
+
+
+def test_a_repeated_id_does_not_lend_its_texts_to_each_other(spark):
+    one, two = prose(100), prose(100)
+    docs = table(spark, [one, edited(one, 1), two, edited(two, 1)], [1, 5, 5, 6])
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (5, 1), (5, 5), (6, 5)]
+
+
 def test_near_duplicates_keep_rows_without_id(spark):
     docs = table(spark, ["same text here", "same text here", "same text here"], [7, None, 9])
     kept = near_duplicates.drop_near_duplicates(docs)
