@@ -214,14 +214,14 @@ def _first_links(sized: DataFrame, own: DataFrame, words: int, percent: int) ->
     pilot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("class", F.lit(1)), F.ceil(F.col("n") / PILOTS)) == 0)
     # A pilot joins every block as one of its own members.
     places = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block(F.lit(0), F.col("blocks"))))
-    placed = sized.withColumn("block", F.explode(places)).withColumn("others", F.array("block")).withColumn("part", F.col("class"))
+    placed = sized.drop("bands").withColumn("block", F.explode(places)).withColumn("others", F.array("block")).withColumn("part", F.col("class"))
     return _confirmed(placed, own, words, percent)
 
 
-def _last_links(sized: DataFrame, members: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+def _last_links(sized: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between components (column ``part``) of large groups that some bucket holds side by side."""
     large = sized.where("blocks > 1").select("class", "id", "n_shingles", "label", "part")
-    banded = members.join(large.select("class", "part"), "class")
+    banded = sized.where("blocks > 1").select("class", "part", F.explode("bands").alias("band"))
     mixed = banded.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
     again = large.join(banded.join(mixed.select("band"), "band").select("class").distinct(), "class").checkpoint()
     parts = again.groupBy("label", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
@@ -266,14 +266,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     ties = members.join(hubs.drop("n"), "band").where(F.col("class") != F.col("hub"))
     groups = connected_components(ties.select(F.col("class").alias("src"), F.col("hub").alias("dst")))
 
-    grouped = classes.drop("bands").join(groups.withColumnRenamed("node", "class"), "class").checkpoint()
+    grouped = classes.join(groups.withColumnRenamed("node", "class"), "class").checkpoint()
     sizes = grouped.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")
     )
-    sized = grouped.join(sizes, "label")
+    sized = grouped.join(sizes, "label").withColumn("bands", F.when(F.col("blocks") > 1, F.col("bands")))
     first = connected_components(_first_links(sized, own, words, percent)).select(F.col("node").alias("class"), F.col("label").alias("part"))
     sized = sized.join(first, "class", "left").withColumn("part", F.coalesce("part", "class")).checkpoint()
-    last = connected_components(_last_links(sized, members, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
+    last = connected_components(_last_links(sized, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
 
     whole = sized.select("class", "id", "part").join(last, "part", "left").select("class", "id", F.coalesce("whole", "part").alias("whole"))
     component = whole.join(whole.groupBy("whole").agg(F.min("id").alias("component_id")), "whole").select("class", "component_id")
