@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 def _star(edges: DataFrame) -> DataFrame:
     """(node, other, least): each directed edge with the smallest node next to or equal to ``node``."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return edges.join(least, "node").withColumn("least", F.least("node", "least"))
+    # With the second key the join can't reuse the aggregate's partitions, and Spark splits
+    # a skewed join only where both sides are shuffled for it.
+    least = edges.groupBy("node").agg(F.min("other").alias("least")).withColumn("check", F.xxhash64("node"))
+    joined = edges.withColumn("check", F.xxhash64("node")).join(least, ["node", "check"]).drop("check")
+    return joined.withColumn("least", F.least("node", "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
