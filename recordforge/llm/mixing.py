@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A term of the distribution function is added for each count; at mean 64, larger counts have no chance to occur.
-HIGHEST_RATE, HIGHEST_COUNT = 64.0, 160
+#: A count with a higher mean is the sum of several that are drawn on their own.
+HIGHEST_MEAN, HIGHEST_COUNT = 64.0, 160
 #: Up to so many sources, their rates are sent to every task; beyond, they are joined by a shuffle.
 SENT_SOURCES = 100_000
 
@@ -56,21 +57,25 @@ def poisson_count(rate: Column, u: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(HIGHEST_COUNT)), start, step, lambda s: s["count"])
 
 
+def copy_count(rate: Column, id: Column, seed: int) -> Column:
+    """A Poisson count with any positive mean ``rate``, drawn from the id and the seed."""
+    parts = F.ceil(rate / HIGHEST_MEAN)
+    draws = F.transform(F.sequence(F.lit(1).cast("bigint"), parts), lambda k: F.when(k == 1, uniform(id, F.lit(seed))).otherwise(uniform(id, F.lit(seed), k)))
+    return F.aggregate(draws, F.lit(0), lambda n, u: n + poisson_count(rate / parts, u))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, id: str = "doc_id", source: str = "source") -> DataFrame:
     """Repeat each document by its count and shuffle all copies; adds ``copy_no`` (from 1), replacing a column of that name.
 
-    ``rates`` has one row for each source.  A rate above 64 raises an error
-    when it is met.  Rows with a source that has no rate are left out.  Rows
-    repeating an id are drawn together; a NULL id counts as one id.
+    ``rates`` has one row for each source.  Rows with a source that has no rate
+    are left out.  Rows repeating an id are drawn together; a NULL id counts as
+    one id.
     """
     own = docs.drop("copy_no")
-    rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")).checkpoint()
+    rates = rates.select(F.col("source").alias("_source"), F.col("rate").cast("double").alias("_rate")).where("_rate > 0").checkpoint()
     if rates.count() <= SENT_SOURCES:
         rates = F.broadcast(rates)
-    rate = F.when(F.col("_rate") > HIGHEST_RATE, F.raise_error(F.lit("a source would be repeated over 64 times"))).otherwise(F.col("_rate"))
-    rated = own.join(rates, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
-        "_count", poisson_count(rate.cast("double"), uniform(F.col(id), F.lit(seed)))
-    )
+    rated = own.join(rates, F.col(source).eqNullSafe(F.col("_source"))).withColumn("_count", copy_count(F.col("_rate"), F.col(id), seed))
     copies = rated.where("_count > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_count"))))
     order = F.xxhash64(F.col(id), F.col("copy_no"), F.lit(seed + 1))
     return copies.select(*own.columns, "copy_no").withColumn("_order", order).sort("_order").drop("_order")

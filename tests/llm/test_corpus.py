@@ -265,6 +265,15 @@ def test_mixing_follows_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0), mixing.source_rates(docs.limit(0))).count() == 0
 
 
+def test_a_tiny_source_may_be_repeated_very_often(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") >= 100, "large").alias("source"))
+    rates = spark.createDataFrame([("large", 1.0), (None, 200.0)], "source string, rate double")
+    mixed = mixing.mix_sources(docs, rates, seed=2)
+    counts = [r["count"] for r in mixed.where("source is null").groupBy("doc_id").count().collect()]
+    assert len(counts) == 100 and abs(np.mean(counts) - 200) < 6 and 130 < np.var(counts) < 290
+    assert mixed.where("source is null").distinct().count() == sum(counts)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
