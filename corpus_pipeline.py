@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordforge.llm import decontamination, jobs, mixing, near_duplicates, token_files, toxicity
 from recordforge.plans.jobs import run_folder
@@ -33,14 +34,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out sources towards the square root of their sizes, and shuffle."""
-    return mixing.mix_sources(docs, mixing.source_rates(docs), seed=1).drop("copy_no")
+    return mixing.mix_sources(docs, mixing.source_rates(docs), seed=1)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mix into token files; returns what the files hold of each document."""
+    """Encode the mix into token files, all copies shuffled; returns what the files hold of each document."""
     folder = run_folder(spark, "corpus")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_tokens(docs, folder, tokenizer)
+    shuffled = F.xxhash64("doc_id", "copy_no", "text", F.lit(1))
+    token_files.write_tokens(docs, folder, tokenizer, order=shuffled)
     return token_files.read_tokens(spark, folder)
 
 

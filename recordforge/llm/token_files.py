@@ -1,6 +1,6 @@
 """Token files: flat unsigned integers with 64-bit document offsets, ready to be memory-mapped.
 
-A corpus is a folder of numbered parts in ascending order of document id:
+A corpus is a folder of numbered parts, in ascending order of document id or of another given value:
 
 - ``NAME.ids``: the token ids of the part, little-endian, two bytes each if the
   vocabulary fits and four otherwise;
@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Pieces whose ids a Python worker remembers; it starts anew beyond, which changes no result.
@@ -91,13 +91,16 @@ def _uri(folder: str) -> str:
     return "file://" + folder.removeprefix("file:") if folder.startswith("file:/") and not folder.startswith("file://") else folder
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id: str = "doc_id", text: str = "text") -> DataFrame:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id: str = "doc_id", text: str = "text", order: Column | None = None
+) -> DataFrame:
     """Write the corpus to ``folder``, a new one that all executors share; returns the table of its parts.
 
     Every row becomes a document that ends with ``end_id``; a NULL text is
-    empty.  Rows repeating an id stay side by side, and a NULL id is stored as
-    the smallest 64-bit integer.  ``tokenizer`` is a tokenizers JSON file that
-    every executor can open.
+    empty, and a NULL id is stored as the smallest 64-bit integer.  Documents
+    lie in ascending ``order``, which is the id unless given; ties lie by id
+    and text.  ``tokenizer`` is a tokenizers JSON file that every executor can
+    open.
     """
     folder = _uri(folder)
 
@@ -127,8 +130,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             )
 
     smallest = F.lit(-(1 << 63)).cast("bigint")
-    rows = docs.select(F.coalesce(F.col(id).cast("bigint"), smallest).alias("id"), F.col(text).cast("string").alias("text"))
-    ranges = rows.repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
+    own_id = F.coalesce(F.col(id).cast("bigint"), smallest)
+    keys = ["id"] if order is None else ["order", "id"]
+    rows = docs.select(own_id.alias("id"), F.col(text).cast("string").alias("text"), *([] if order is None else [order.alias("order")]))
+    sorted_rows = rows.repartitionByRange(keys[0]).sortWithinPartitions(*keys, "text")
+    ranges = sorted_rows.select("id", "text", F.spark_partition_id().alias("part"))
     written = ranges.mapInArrow(encode, "part bigint, name string, width bigint, n_docs bigint, n_tokens bigint").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = written.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

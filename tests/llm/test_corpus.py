@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import tables
 from recordforge.llm import decontamination, languages, line_cleaning, mixing, near_duplicates
 from recordforge.llm import repeated_passages, shards, token_files, toxicity, url_rules
@@ -132,6 +133,15 @@ def test_token_files_round_trip(spark, texts, scratch_dir):
     assert len(got) == len(texts)
 
 
+def test_token_files_of_the_pipeline_are_shuffled(spark):
+    docs = table(spark, ["a b", "c d", "e f"] * 100).crossJoin(spark.range(1, 4).withColumnRenamed("id", "copy_no"))
+    held = corpus_pipeline.write_token_files(spark, docs, "").orderBy("start").collect()
+    ids = [r.doc_id for r in held]
+    assert Counter(ids) == {k: 3 for k in range(300)} and [r.start for r in held] == np.cumsum([0, *[r.n_tokens for r in held]])[:-1].tolist()
+    assert sum(a == b for a, b in zip(ids, ids[1:], strict=False)) < 20
+    assert 350 < sum(a < b for a, b in zip(ids, ids[1:], strict=False)) < 550
+
+
 def test_edit_distance_matches_plain_table():
     def plain(item, window):
         row = list(range(len(item) + 1))
