@@ -2,8 +2,8 @@
 
 Disguised words go through a noisy-channel decoder first.  Their characters
 form a lattice: a digit or sign may stand for the letters it looks like, a
-letter said three times for one or two, and separators between single letters
-for nothing.  Viterbi search finds the likeliest letters under a character
+letter said three times for one or two, signs at a word's end for themselves,
+and separators between single letters for nothing or a blank.  Viterbi search finds the likeliest letters under a character
 model counted over the whole corpus.  A linear classifier then scores the
 restored text by how much of it consists of which word beginnings.
 """
@@ -29,14 +29,18 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 _SIGNS = re.escape("".join(LOOKALIKES))
+#: Three or more single letters or signs with a separator between any two; or a word with signs or a run.
 _DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_][ .\-_]){{3,}}[^\W\d_](?![^\W_])"
-    rf"|[a-z{_SIGNS}]*(?:[a-z][{_SIGNS}]+[a-z]|([a-z])\1\1)[a-z{_SIGNS}]*"
-    rf"|(?<![^\W_])[{_SIGNS}]+[a-z]{{2,}}",
+    rf"(?<![^\W_])(?:[^\W\d_]|(?<![{_SIGNS}])[{_SIGNS}])(?:[ .\-_](?:[^\W\d_]|[{_SIGNS}])){{2,}}(?![^\W_])"
+    rf"|(?<![a-z{_SIGNS}])(?=[a-z{_SIGNS}]{{3}})[a-z{_SIGNS}]*(?:[a-z][{_SIGNS}]|[{_SIGNS}][a-z]|([a-z])\1\1)[a-z{_SIGNS}]*",
     re.IGNORECASE,
 )
+_SINGLE = rf"[\p{{L}}{_SIGNS}]"
 #: Finds every text that has such a word, and some others, in one fast pass.
-_HINT = rf"(?i)[{_SIGNS}][a-z]|[a-z][ .\-_][a-z][ .\-_][a-z][ .\-_]|" + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+_HINT = (
+    rf"(?i)[{_SIGNS}][a-z]|[a-z][{_SIGNS}]|(?:^|[^\p{{L}}\p{{N}}]){_SINGLE}[ .\-_]{_SINGLE}[ .\-_]{_SINGLE}(?:$|[^\p{{L}}\p{{N}}])|"
+    + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+)
 
 _SYMBOL = np.full(256, 27, np.int32)
 _SYMBOL[[*range(65, 91)]] = _SYMBOL[[*range(97, 123)]] = np.arange(1, 27)
@@ -45,6 +49,10 @@ _SYMBOLS = 28
 
 #: What it costs to read a letter of a run as mere emphasis, as a log probability.
 REPEAT_COST = 2.0
+#: The same for taking a sign at a word's end for itself; !, * and any sign said three times often close a word and are free.
+CLOSING_COST = 12.0
+#: The same for reading a blank between letters that all stand apart.
+BLANK_COST = 6.0
 
 BINS = 1 << 17
 PREFIXES = (4, 6, 8)
@@ -85,10 +93,27 @@ class Decoder:
         self.word = lru_cache(100_000)(self._word)
 
     def _word(self, word: str) -> str:
+        if not any(c.isalpha() for c in word):
+            return word
         spaced = len(word) > 2 and all(c in " .-_" for c in word[1::2])
         source = word[::2].lower() if spaced else word.lower()
+        closing, run = len(source.rstrip("".join(LOOKALIKES))), 0
+        costs = [0.0] * (len(source) + 1)  # of taking all signs from here on for themselves
+        for k in range(len(source) - 1, closing - 1, -1):
+            run = run + 1 if source[k] == source[k + 1 : k + 2] else 1
+            costs[k] = costs[k + run] + (0.0 if source[k] in "!*" or run > 2 else CLOSING_COST)
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        closed = -math.inf, ""
         for k, c in enumerate(source):
+            if k >= closing:
+                for (a, b), (score, out) in best.items():
+                    if score + self.letters[a][b][0] - costs[k] > closed[0]:
+                        closed = score + self.letters[a][b][0] - costs[k], out + source[k:]
+            elif spaced and k:
+                for (a, b), (score, out) in list(best.items()):
+                    value = score + self.letters[a][b][0] - BLANK_COST
+                    if b and value > best.get((b, 0), (-math.inf, ""))[0]:
+                        best[b, 0] = value, out + " "
             run = k >= 2 and source[k - 2] == source[k - 1] == c or 0 < k < len(source) - 1 and source[k - 1] == c == source[k + 1]
             after: dict[tuple[int, int], tuple[float, str]] = {}
             readings = LOOKALIKES.get(c, c)
@@ -101,7 +126,7 @@ class Decoder:
                 if run and score - REPEAT_COST > after.get((a, b), (-math.inf, ""))[0]:
                     after[a, b] = score - REPEAT_COST, out
             best = after
-        return max((score + self.letters[a][b][0], out) for (a, b), (score, out) in best.items())[1]
+        return max(closed, *[(score + self.letters[a][b][0], out) for (a, b), (score, out) in best.items()])[1]
 
     def text(self, text: str) -> str:
         return _DISGUISED.sub(lambda m: self.word(m[0]), text)

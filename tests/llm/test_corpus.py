@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,6 +244,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert [decoder.text(t) for t in ("1d10t", "m0r0n", "s t u p i d", "stupiiid", "plain words")] == ["idiot", "moron", "stupid", "stupid", "plain words"]
 
 
+def test_combined_disguises_are_read(spark):
+    docs = spark.read.parquet(f"{tables('sf0.1')}/documents.parquet")
+    decoder = toxicity.Decoder(toxicity.fit_letters(docs))
+    disguised = {  # made up for this test
+        "m 0 r 0 n": "moron", "c l 0 w n": "clown", "i.d.1.o.+": "idiot", "a s s": "ass", "idio+": "idiot", "1d10+": "idiot",
+        "what a m 0 r 0 n!": "what a moron!", "m0r0n!": "moron!", "idiot***": "idiot***", "the end!": "the end!", "1 0 0": "1 0 0",
+    }
+    assert decoder.column(pa.array(list(disguised))).to_pylist() == list(disguised.values())
+
+
 def test_models_without_labels_still_answer(spark):
     docs = table(spark, ["some text", None])
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
