@@ -1,8 +1,9 @@
 """Line-first cleaning: judge every line, remove those that fail, then judge what is left.
 
-A line fails when it is mostly symbols, is a bar of navigation entries, repeats
-an earlier line of its text, says the same few words over and over, or is
-known boilerplate.  A document is rejected when it fails the basic limits on
+A line fails when it is mostly symbols or punctuation, is a bar of navigation
+entries, is short and has no end mark (as the entries of a menu), repeats an
+earlier line of its text, says the same few words over and over, or is known
+boilerplate.  A document is rejected when it fails the basic limits on
 length and repetition, or when the failed lines held too much of its text.
 """
 
@@ -24,6 +25,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 0.5
 SYMBOLS_A_WORD, BARS_A_WORD = 0.3, 0.3
 #: A line of at least this many words fails when repeated windows cover over half of it.
 LONG_LINE = 6
+#: A line of at most this many words fails without an end mark.
+SHORT_LINE = 5
 #: A document that loses more than this share of its words is rejected.
 MOST_LOST = 0.5
 
@@ -39,6 +42,9 @@ BOILERPLATE = [
     "this work is licensed",
 ]
 
+#: A mark that ends a sentence or announces what follows; quotes and brackets may close after it.
+_END_MARK = r"[.!?…:;。！？：；।؟۔][\p{P}\s]*$"
+_PUNCTUATION = r"[\p{P}\p{Sc}\p{Sk}\p{Sm}]"
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -89,9 +95,13 @@ def _clean(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.
     span = lambda sums: sums[ends_at] - sums[begins]
     fails = copy | (span(symbols) > SYMBOLS_A_WORD * in_line) & (span(symbols) > 2) | (span(bars) > BARS_A_WORD * in_line) & (span(bars) > 1)
     fails |= (in_line >= LONG_LINE) & (2 * again_in_line > in_line)
-    short = np.flatnonzero(~fails & (in_line > 0) & (in_line <= 30))
-    heads = pa.array([data[begins[k] : ends_at[k]].tobytes().decode("utf-8", "replace") for k in short], pa.string())
-    fails[short] |= pc.match_substring_regex(heads, r"(?i)^\s*(" + "|".join(BOILERPLATE) + ")").to_numpy(zero_copy_only=False)
+    lines = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int64)), pa.py_buffer(data))
+    in_words = np.bincount(line, letters[ends] - letters[starts], minlength=len(begins))
+    fails |= 2 * pc.count_substring_regex(lines, _PUNCTUATION).to_numpy() > np.maximum(in_words, 1)
+    short = np.flatnonzero((in_line > 0) & (in_line <= SHORT_LINE))
+    fails[short] |= ~pc.match_substring_regex(lines.take(pa.array(short)), _END_MARK).to_numpy(zero_copy_only=False)
+    some = np.flatnonzero(~fails & (in_line > 0) & (in_line <= 30))
+    fails[some] |= pc.match_substring_regex(lines.take(pa.array(some)), r"(?i)^\s*(" + "|".join(BOILERPLATE) + ")").to_numpy(zero_copy_only=False)
 
     by_text = lambda values, at=text: np.bincount(at, values, minlength=n).astype(np.int64)
     counts = [

@@ -231,6 +231,16 @@ def test_line_counts_match_brute_force_and_bad_lines_go(spark, texts):
     assert not got[n - 2].kept and not got[n - 1].kept
 
 
+def test_menus_and_lines_of_punctuation_go_but_headings_cost_no_document(spark):
+    menu = "\n".join(f"{a} {b}".title() for a, b in zip(VOCABULARY[:60], VOCABULARY[60:120], strict=True))
+    body = [prose(40), prose(50)]
+    page = "\n".join(["First Part", body[0], "!!! ... ---", "Second Part", body[1]])
+    got = {r.doc_id: r for r in line_cleaning.clean_lines(table(spark, [menu, page, "Yes.\n" + body[0]])).collect()}
+    assert not got[0].kept and got[0].n_lost_words == 120 and got[0].clean_text == ""
+    assert got[1].kept and got[1].n_lost_words == 7 and got[1].clean_text == "\n".join(body)
+    assert got[2].clean_text == "Yes.\n" + body[0]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = tables("sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
