@@ -9,6 +9,7 @@ length and repetition, or when the failed lines held too much of its text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ SHORT_LINE = 5
 #: A document that loses more than this share of its words is rejected.
 MOST_LOST = 0.5
 
+#: In a line of more words than this, only the sentences that begin as a notice go, not the whole line.
+LONG_NOTICE = 30
+
 #: Notices that carry no content of their own, as they begin.
 BOILERPLATE = [
     "accept all cookies",
@@ -45,6 +49,9 @@ BOILERPLATE = [
 #: A mark that ends a sentence or announces what follows; quotes and brackets may close after it.
 _END_MARK = r"[.!?…:;。！？：；।؟۔][\p{P}\s]*$"
 _PUNCTUATION = r"[\p{P}\p{Sc}\p{Sk}\p{Sm}]"
+_NOTICE = re.compile(rb"\s*(" + "|".join(BOILERPLATE).encode() + rb")", re.IGNORECASE)
+_SENTENCE_END = re.compile("(?:[.!?][\"')\\]]*(?:\\s+|$)|。|！|？|।)\\s*".encode())
+
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -65,6 +72,17 @@ def _repeated(text: np.ndarray, words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _notice_bytes(line: bytes) -> int:
+    """How much of a line its first sentences take that begin as a notice."""
+    at = 0
+    while _NOTICE.match(line, at):
+        end = _SENTENCE_END.search(line, at)
+        if not end:
+            return len(line)
+        at = end.end()
+    return at
+
+
 def _clean(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Counts for each text, the bytes of the lines that pass, and their offsets."""
     n = len(offsets) - 1
@@ -100,8 +118,13 @@ def _clean(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.
     fails |= 2 * pc.count_substring_regex(lines, _PUNCTUATION).to_numpy() > np.maximum(in_words, 1)
     short = np.flatnonzero((in_line > 0) & (in_line <= SHORT_LINE))
     fails[short] |= ~pc.match_substring_regex(lines.take(pa.array(short)), _END_MARK).to_numpy(zero_copy_only=False)
-    some = np.flatnonzero(~fails & (in_line > 0) & (in_line <= 30))
-    fails[some] |= pc.match_substring_regex(lines.take(pa.array(some)), r"(?i)^\s*(" + "|".join(BOILERPLATE) + ")").to_numpy(zero_copy_only=False)
+    notice = pc.match_substring_regex(lines, r"(?i)^\s*(" + "|".join(BOILERPLATE) + ")").to_numpy(zero_copy_only=False)
+    fails |= notice & (in_line <= LONG_NOTICE)
+    keep = np.repeat(~fails, ends_at - begins)
+    for k in np.flatnonzero(notice & ~fails):
+        size = _notice_bytes(data[begins[k] : ends_at[k]].tobytes())
+        keep[begins[k] : begins[k] + size] = False
+        fails[k] = size == ends_at[k] - begins[k]
 
     by_text = lambda values, at=text: np.bincount(at, values, minlength=n).astype(np.int64)
     counts = [
@@ -110,9 +133,8 @@ def _clean(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.
         symbols[offsets[1:]] - symbols[offsets[:-1]],
         by_text(copy, owner),
         by_text(repeated),
-        by_text(fails * in_line, owner),
+        by_text(~keep[starts]),
     ]
-    keep = np.repeat(~fails, ends_at - begins)
     last = np.flatnonzero(~fails)
     if len(last):  # the break after the last line that stays goes, unless it ended the text
         last = last[np.append(owner[last[1:]] != owner[last[:-1]], True)]

@@ -241,6 +241,12 @@ def test_menus_and_lines_of_punctuation_go_but_headings_cost_no_document(spark):
     assert got[2].clean_text == "Yes.\n" + body[0]
 
 
+def test_long_notices_go_without_the_text_after_them(spark):
+    notice, body = "This site uses cookies " + prose(40), prose(60)
+    got = {r.doc_id: r for r in line_cleaning.clean_lines(table(spark, [f"{body}\n{notice}", f"{notice} {body}"])).collect()}
+    assert [(got[k].clean_text, got[k].n_lost_words, got[k].kept) for k in (0, 1)] == [(body, 44, True)] * 2
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = tables("sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
