@@ -21,7 +21,6 @@ from recordforge.llm.words import text_slices, word_spans
 
 BINS = 1 << 16
 SEGMENT_WORDS = 6
-MOST_LANGUAGES = 3
 STEPS = 8
 #: What a further language must add to the log likelihood, for each sqrt of the segments.
 PENALTY = 12.0
@@ -92,30 +91,36 @@ def mixture(text: np.ndarray, likely: np.ndarray, n: int) -> tuple[np.ndarray, n
     size = np.maximum(np.bincount(text, minlength=n), 1)
     top = likely.max(axis=1, keepdims=True)
     chance = np.exp(np.maximum(likely - top, -60.0))
-    starts = np.flatnonzero(np.diff(text, prepend=-1))
-    filled = text[starts]
 
-    def fit(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(share: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.full(n, -1)
+        place[texts] = np.arange(len(texts))
+        own = place[text] >= 0
+        at, odds = place[text[own]], chance[own]
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        filled = at[starts]
         for _ in range(STEPS):
-            part = chance * share[text]
+            part = odds * share[at]
             part /= part.sum(axis=1, keepdims=True)
             share = share.copy()
-            share[filled] = np.add.reduceat(part, starts, axis=0) / size[filled, None]
-        value = np.zeros(n)
-        value[filled] = np.add.reduceat(np.log((chance * share[text]).sum(axis=1)), starts)
+            share[filled] = np.add.reduceat(part, starts, axis=0) / size[texts[filled], None]
+        value = np.zeros(len(texts))
+        value[filled] = np.add.reduceat(np.log((odds * share[at]).sum(axis=1)), starts)
         return share, value
 
-    whole, _ = fit(np.full((n, many), 1.0 / many))
+    whole, _ = fit(np.full((n, many), 1.0 / many), np.arange(n))
     rank = np.argsort(np.argsort(-whole, axis=1, kind="stable"), axis=1, kind="stable")
-    best, value, chosen = None, None, np.ones(n, np.int64)
-    for k in range(1, min(MOST_LANGUAGES, many) + 1):
-        share, now = fit(np.where(rank < k, 1.0 / k, 1e-300))
-        now -= PENALTY * (k - 1) * np.sqrt(size)
-        if best is None:
-            best, value = share, now
-        else:
-            better = now > value
-            best[better], value[better], chosen[better] = share[better], now[better], k
+    best, value, chosen = whole, np.full(n, -np.inf), np.ones(n, np.int64)
+    for k in range(1, many + 1):
+        cost = PENALTY * (k - 1) * np.sqrt(size)
+        open_texts = np.flatnonzero(value < -cost)  # no log likelihood is above 0, so k languages cannot improve the others
+        if not len(open_texts):
+            break
+        share, now = fit(np.where(rank[open_texts] < k, 1.0 / k, 1e-300), open_texts)
+        now -= cost[open_texts]
+        better = now > value[open_texts]
+        at = open_texts[better]
+        best[at], value[at], chosen[at] = share[better], now[better], k
     return best, chosen
 
 

@@ -291,6 +291,14 @@ def test_languages_on_held_out_rows_and_mixed_texts(spark):
     assert {x.lang for x in both.languages} == {"fr", "de"}
 
 
+def test_a_text_may_have_more_than_three_languages():
+    likely = np.full((240, 6), -90.0)
+    likely[np.arange(200), np.arange(200) // 40] = 0
+    likely[200:, 2] = 0
+    share, chosen = languages.mixture(np.repeat([0, 2], [200, 40]), likely, 3)
+    assert chosen.tolist() == [5, 1, 1] and np.allclose(share[0], [0.2] * 5 + [0]) and np.allclose(share[2], np.eye(6)[2])
+
+
 def test_mixing_follows_the_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(1).alias("copy_no"))
     mixed = mixing.mix_sources(docs, mixing.source_rates(docs, weights={"small": 0.5, "large": 0.5}), seed=2)
