@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from recordforge.llm import (
     decontamination,
+    filter_audit,
     languages,
+    legacy_archives,
     line_cleaning,
     mixing,
     near_duplicates,
@@ -18,6 +20,7 @@ from recordforge.llm import (
     token_files,
     toxicity,
     url_rules,
+    vector_codes,
 )
 from recordforge.plans.jobs import run_folder
 
@@ -119,3 +122,48 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).select("doc_id", "text")
     scored = toxicity.score(docs, toxicity_model(spark, docs, tables))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of eight parts for every usable embedding, with their errors and the codebooks' checksum."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    coded, codebooks = vector_codes.compress_vectors(vectors, keep=["label"], parts=8, entries=16, rounds=6)
+    described = vector_codes.with_group_error(coded, "label", "label_error")
+    return described.select("vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
+
+
+#: Filters of the audit beside repeated texts: too few words, few distinct ones, many capitals, any symbol.
+AUDITED_FILTERS = {
+    "A": "n_words < 50",
+    "B": "100 * n_distinct_words < 65 * n_words",
+    "C": "100 * n_capitals > 5 * n_code_points",
+    "D": "n_symbols > 0",
+}
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each source's documents, in all 120 orders."""
+    measured = filter_audit.measure_texts(_documents(spark, tables), keep=["doc_id", "source"])
+    labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    lost = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
+    counts = filter_audit.failure_counts(
+        measured.join(labels, "doc_id", "left"), F.coalesce("source", F.lit("")), AUDITED_FILTERS, repeated="E", tallies=lost
+    )
+    return filter_audit.interactions(counts, "ABCDE", list(lost))
+
+
+def archived_pages(spark: SparkSession, archives: DataFrame) -> DataFrame:
+    """Convert ARC files (column ``path``) of numbered pages to WARC and describe every page from the new archives.
+
+    A page's number is the header field X-Page-Id of its response.  Of pages
+    with the same content, the one with the largest number keeps it.
+    """
+    folder = run_folder(spark, "warc")
+    number = F.col("http")["x-page-id"].cast("bigint")
+    legacy_archives.convert_archives(archives, folder, rank=number)
+    read = legacy_archives.read_archives(spark, folder, payloads=False).where("type <> 'warcinfo'")
+    pages = read.select(number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to").checkpoint()
+    kept = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
+    return pages.join(kept, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"), "record_id"
+    )
