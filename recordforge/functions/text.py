@@ -31,3 +31,11 @@ def normalize_spaces(col: Column) -> Column:
 def strip_all_spaces(col: Column) -> Column:
     """Upper-case and remove every space, for identifier comparison."""
     return F.regexp_replace(F.upper(col), " ", "")
+
+
+def normalize_name(col: Column) -> Column:
+    """Upper-case letters, marks and digits, with one space for every run of other characters; accents stay.
+
+    Empty when the name has no letter, mark or digit.
+    """
+    return trim_spaces(F.regexp_replace(F.upper(col), r"[^\p{L}\p{M}\p{Nd}]+", " "))

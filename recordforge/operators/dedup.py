@@ -148,10 +148,14 @@ def deduplicate(
     df: DataFrame,
     order: Sequence[Column] | None = None,
     key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """One best row per key group, plus every keyless row; one shuffle."""
+    """One best row per key group, plus every keyless row; one shuffle.
+
+    Rows that differ in a column of ``within`` are never in one group.
+    """
     grouped = with_group(df, key_tiers)
-    return _best_by_survivor_order(grouped, [KIND, VALUE, SOLO], order).drop(KIND, VALUE, SOLO)
+    return _best_by_survivor_order(grouped, [*within, KIND, VALUE, SOLO], order).drop(KIND, VALUE, SOLO)
 
 
 def dedup_keep_last(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> DataFrame:

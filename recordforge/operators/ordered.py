@@ -1,4 +1,4 @@
-"""Skew-safe scans over sorted groups: position within a group, and the minimum of later rows.
+"""Skew-safe scans over sorted groups: positions, runs of equal rows, and the greatest or least value on one side.
 
 A window partitioned by the group key sends a whole group to one task, so a
 placeholder key holding a third of all rows would stall the job.  These
@@ -65,3 +65,39 @@ def min_of_following(df: DataFrame, group_cols: Sequence[str], order_col: str, v
     )
     same = [df[c].eqNullSafe(answers[f"__k_{c}"]) for c in key_cols]
     return df.join(answers, same, "left").drop(*[f"__k_{c}" for c in key_cols])
+
+
+def max_of_preceding(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the greatest non-NULL ``value_col`` over the rows before it, in ``order``, of the same group.
+
+    NULL when there is none.  With a value that starts with its own time, this
+    is an as-of join: each row gets the latest value that precedes it.
+    """
+    ranges = _sorted_ranges(df, group_cols, order)
+    greatest = ranges.groupBy(_RANGE, _GROUP).agg(F.max(value_col).alias("__greatest"))
+    earlier_ranges = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(_RANGE, _GROUP).orderBy(*order, _TIE).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranges.withColumn(out_col, F.max(value_col).over(earlier_rows))
+    carried = _with_carry(local, greatest, F.max("__greatest").over(earlier_ranges), "__earlier")
+    return carried.withColumn(out_col, F.greatest(out_col, "__earlier")).select(*df.columns, out_col)
+
+
+def runs_of_equal(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str], end_col: str) -> DataFrame:
+    """The first row of each run of equal ``value_cols`` within a group, in ascending ``order_col``.
+
+    ``end_col`` is the ``order_col`` of the next run's first row, NULL for the
+    last run.  NULLs equal each other.  ``order_col`` must be unique in a group.
+    """
+    ranges = _sorted_ranges(df, group_cols, [F.col(order_col).asc()])
+    value = F.struct(*value_cols)
+    by_range = Window.partitionBy(_GROUP).orderBy(_RANGE)
+    here = Window.partitionBy(_RANGE, _GROUP).orderBy(order_col)
+    last = ranges.groupBy(_RANGE, _GROUP).agg(F.max_by(value, order_col).alias("__last"))
+    local = ranges.withColumn("__previous", F.lag(value).over(here))
+    compared = _with_carry(local, last, F.lag("__last").over(by_range), "__before")
+    previous = F.coalesce("__previous", "__before")
+    starts = compared.where(previous.isNull() | ~previous.eqNullSafe(value)).drop("__previous", "__before")
+    first = starts.groupBy(_RANGE, _GROUP).agg(F.min(order_col).alias("__first"))
+    ended = starts.withColumn(end_col, F.lead(order_col).over(here))
+    next_start = F.min("__first").over(by_range.rowsBetween(1, Window.unboundedFollowing))
+    return _with_carry(ended, first, next_start, "__next").withColumn(end_col, F.coalesce(end_col, "__next")).select(*df.columns, end_col)

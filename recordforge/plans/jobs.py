@@ -425,22 +425,22 @@ def registry_upsert(spark: SparkSession, tables: str) -> DataFrame:
 # ----------------------------------------------------------------------------- whole runs
 
 
-def _run(spark: SparkSession, tables: str, name: str, settings: PipelineSettings | None = None, **kw) -> batch.RunOutputs:
+def batch_outputs(spark: SparkSession, tables: str, name: str, settings: PipelineSettings | None = None, **kw) -> batch.RunOutputs:
     return batch.run(
         spark, extract(spark, tables), lookups(spark, tables), run_folder(spark, name), now(), settings, **kw
     )
 
 
 def entity_batch_load(spark: SparkSession, tables: str) -> DataFrame:
-    return _run(spark, tables, "entity_batch_load").loaded
+    return batch_outputs(spark, tables, "entity_batch_load").loaded
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    return _run(spark, tables, "quality_report").report
+    return batch_outputs(spark, tables, "quality_report").report
 
 
 def quality_report_json(spark: SparkSession, tables: str) -> DataFrame:
-    out = _run(spark, tables, "quality_report_json", json_report=True)
+    out = batch_outputs(spark, tables, "quality_report_json", json_report=True)
     return spark.read.text(out.report_path.rsplit("/", 1)[0] + "/report_json").select(F.col("value").alias("document"))
 
 
@@ -456,7 +456,7 @@ CONFIGURED_SETTINGS = {
 
 def configured_batch_load(spark: SparkSession, tables: str, document: dict | None = None) -> DataFrame:
     settings = PipelineSettings.from_document(CONFIGURED_SETTINGS if document is None else document)
-    return _run(spark, tables, "configured_batch_load", settings).loaded
+    return batch_outputs(spark, tables, "configured_batch_load", settings).loaded
 
 
 def load_pending_files(spark: SparkSession, tables: str, log_path: str | None = None) -> DataFrame:

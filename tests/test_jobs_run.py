@@ -10,7 +10,7 @@ from conftest import tables
 from recordforge.plans import jobs
 
 # Helpers that build inputs for the jobs rather than answer a question themselves.
-HELPERS = {"extract", "value_map", "lookups", "registry", "trimmed", "cleaned", "deduplicated", "flagged",
+HELPERS = {"batch_outputs", "extract", "value_map", "lookups", "registry", "trimmed", "cleaned", "deduplicated", "flagged",
            "targeted", "run_folder", "now", "verify_load"}
 JOBS = sorted(
     name
