@@ -16,9 +16,14 @@ classes: those that join what is not joined yet.
 
 A large group is cut into blocks.  First each block is confirmed alone, along
 with a few pilots that all blocks of the group get, so near copies of one text
-join at a cost that grows with their number and not with its square.  Then
-only classes that share a bucket with a class they are not joined to are
-looked at again, and those outside the group's main component meet all others.
+join at a cost that grows with their number and not with its square.
+
+What is left are links between classes of different blocks that nothing joins
+yet.  Sets that are 80 percent similar have one of the rarest fifth of their
+shingles in common, whatever order of rarity both are sorted by.  Here the
+pilots set it: what many of them hold comes last.  So lines that a whole group
+shares tie nothing, and only classes that share a rare shingle with one they
+are not joined to are compared again.
 
 At the default 32 bands of 6 registers, a pair at similarity 0.85 agrees on no
 band with probability 3e-7, at 0.8 with 6e-5.
@@ -31,6 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +50,8 @@ MANTISSA_BITS = 10
 BLOCK_CLASSES, BLOCK_SHINGLES = 400, 1_000_000
 #: Classes that every block of a large group gets, on average.
 PILOTS = 32
+#: Edges that a task joins at a time.
+FOREST_EDGES = 1_000_000
 #: Standard errors by which an estimate may miss the threshold before a pair is given up.
 MARGIN = 5.0
 
@@ -167,7 +175,19 @@ def _join_within(sets: list[np.ndarray], side: np.ndarray, joined: np.ndarray, p
                 yield int(rows[at]), int(rows[other])
 
 
-def _confirm(words: int, percent: int):
+def _rare_shingles(sets: list[np.ndarray], pilots: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """The least common shingles of each set, so many that two sets ``percent`` similar share one of them."""
+    common, n = np.unique(np.concatenate([*pilots, np.zeros(0, np.uint64)]), return_counts=True)
+    common, n = common[n > 1], n[n > 1]
+    for s in sets:
+        at = np.minimum(np.searchsorted(common, s), max(len(common) - 1, 0))
+        held = np.where(common[at] == s, n[at], 0) if len(common) else np.zeros(len(s), np.int64)
+        yield s[np.argsort(held, kind="stable")[: len(s) - -(-percent * len(s) // 100) + 1]]
+
+
+def _confirm(words: int, percent: int, rare: bool = False):
+    """Links between the classes of one unit of work; with ``rare``, also rows (class, bucket) for their rare shingles."""
+
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         classes, parts = group.column("class").to_pylist(), group.column("part").to_pylist()
@@ -184,11 +204,76 @@ def _confirm(words: int, percent: int):
             numbers = {part: k for k, part in enumerate(dict.fromkeys(parts))}
             joined = np.array([numbers[parts[k]] for k in rows])
             links = [(parts[rows[a]], parts[rows[b]]) for a, b in _join_within(sets, side, joined, percent)]
-        return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
+        found = pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
+        if not rare:
+            return found
+        found = found.append_column("bucket", pa.nulls(len(found), pa.int64()))
+        home, pilot = (np.array(group.column(c).to_pylist(), bool)[rows] for c in ("home", "pilot"))
+        if not pilot.any() and not home.any():
+            return found
+        own = np.flatnonzero(home)
+        label = np.uint64(int.from_bytes(group.column("label")[0].as_py()[:8]))
+        buckets = list(_rare_shingles([sets[k] for k in own], [sets[k] for k in np.flatnonzero(pilot)], percent))
+        names = pa.array([classes[rows[k]] for k in own], pa.binary()).take(pa.array(np.repeat(np.arange(len(own)), [len(b) for b in buckets])))
+        keys = mix(np.concatenate([*buckets, np.zeros(0, np.uint64)]) ^ label).view(np.int64)
+        return pa.concat_tables([found, pa.table({"src": names, "dst": pa.nulls(len(names), pa.binary()), "bucket": keys})])
 
     return run
 
 
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer edges that connect the same nodes: of each FOREST_EDGES edges, one for every node to the smallest it is connected to."""
+    held: list[pa.RecordBatch] = []
+
+    def forest() -> pa.RecordBatch:
+        edges = pa.Table.from_batches(held).combine_chunks()
+        both = pa.concat_arrays([c for name in ("src", "dst") for c in edges.column(name).chunks]).dictionary_encode()
+        order = pc.array_sort_indices(both.dictionary).to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        a, b = np.split(place[both.indices.to_numpy()], 2)
+        least, before = np.arange(len(order)), None
+        while before is None or (least != before).any():
+            before, up = least.copy(), least[least]
+            for x, y in ((a, b), (b, a)):
+                np.minimum.at(least, before[x], up[y])
+                np.minimum.at(least, x, up[y])
+            least = np.minimum(least, up)
+        nodes, far = both.dictionary.take(pa.array(order)), np.flatnonzero(least != np.arange(len(order)))
+        held.clear()
+        return pa.RecordBatch.from_arrays([nodes.take(pa.array(far)), nodes.take(pa.array(least[far]))], ["src", "dst"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= FOREST_EDGES:
+            yield forest()
+    if sum(map(len, held)):
+        yield forest()
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """Connected components of ``edges`` (src, dst), after each task has joined what its own edges connect."""
+    written = edges.checkpoint()
+    few = written.coalesce(written.count() // FOREST_EDGES + 1)
+    return connected_components(few.mapInArrow(_forests, "src binary, dst binary"))
+
+
+def _shared(members: DataFrame, node: str) -> DataFrame:
+    """The members of all buckets that hold different values of ``node``, with the smallest of them as ``hub``."""
+    hubs = members.groupBy("bucket").agg(F.min(node).alias("hub"), F.max(node).alias("last")).where("hub <> last").drop("last")
+    return _matched(members, hubs, "bucket")
+
+
+def _matched(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with one row for each ``key``.
+
+    The second key keeps the join from reusing the partitions of an aggregate,
+    so that Spark can split the rows of a very common key.
+    """
+    check = F.xxhash64(key)
+    return rows.withColumn("check", check).join(groups.withColumn("check", check), [key, "check"]).drop("check")
+
+
 def _blocks(n: Column, n_shingles: Column) -> Column:
     return F.greatest(F.ceil(n / BLOCK_CLASSES), F.ceil(n_shingles / BLOCK_SHINGLES)).cast("int")
 
@@ -197,48 +282,44 @@ def _block(first: Column, blocks: Column) -> Column:
     return (first + F.pmod(F.xxhash64("class"), blocks)).cast("int")
 
 
-def _confirmed(placed: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (src, dst) between the ``part`` of classes; each class meets those whose unit of work it shares.
-
-    ``placed`` has class, id, part, label, its own ``block`` and all blocks it meets in ``others``.
-    """
+def _units(placed: DataFrame, own: DataFrame) -> DataFrame:
+    """Texts for units of work (label, low, high): every class meets those in its own ``block`` or in one of ``others``."""
     units = placed.join(own.where(F.col("id").isNotNull()), "id").withColumn("other", F.explode("others"))
-    units = units.select(
-        "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class", "part", "block", "text"
-    )
-    return units.groupBy("label", "low", "high").applyInArrow(_confirm(words, percent), "src binary, dst binary")
+    return units.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("id", "n_shingles", "other", "others")
 
 
-def _first_links(sized: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within each block and its group's pilots; all links there are, for a group of one block."""
-    pilot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("class", F.lit(1)), F.ceil(F.col("n") / PILOTS)) == 0)
+def _first_links(grouped: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) within each block and its group's pilots, which are all there are for a group of one block.
+
+    For larger groups also rows of ``src`` and ``bucket``, one for each rare shingle of a class.
+    """
+    sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("n"), _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
+    sized = _matched(grouped, sizes, "label")
+    large, home = F.col("blocks") > 1, _block(F.lit(0), F.col("blocks"))
+    pilot = large & (F.pmod(F.xxhash64("class", F.lit(1)), F.ceil(F.col("n") / PILOTS)) == 0)
     # A pilot joins every block as one of its own members.
-    places = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block(F.lit(0), F.col("blocks"))))
-    placed = sized.drop("bands").withColumn("block", F.explode(places)).withColumn("others", F.array("block")).withColumn("part", F.col("class"))
-    return _confirmed(placed, own, words, percent)
+    places = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
+    placed = sized.select("label", "class", "id", F.col("class").alias("part"), pilot.alias("pilot"), large.alias("large"), home.alias("own"), F.explode(places).alias("block"))
+    placed = placed.withColumn("home", F.expr("large and block = own")).drop("large", "own").withColumn("others", F.array("block"))
+    return _units(placed, own).groupBy("label", "low", "high").applyInArrow(_confirm(words, percent, rare=True), "src binary, dst binary, bucket bigint")
 
 
-def _last_links(sized: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between components (column ``part``) of large groups that some bucket holds side by side."""
-    large = sized.where("blocks > 1").select("class", "id", "n_shingles", "label", "part")
-    banded = sized.where("blocks > 1").select("class", "part", F.explode("bands").alias("band"))
-    mixed = banded.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
-    again = large.join(banded.join(mixed.select("band"), "band").select("class").distinct(), "class").checkpoint()
+def _last_links(again: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components (column ``part``): the largest of each group meets the others, and these each other."""
     parts = again.groupBy("label", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
-    main = parts.groupBy("label").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-    is_main = F.col("part") == F.col("main")
-    counts = parts.join(main, "label").groupBy("label", "main").agg(
-        _blocks(F.sum(F.when(is_main, F.col("n"))), F.sum(F.when(is_main, F.col("size")))).alias("main_blocks"),
-        _blocks(F.sum(F.when(~is_main, F.col("n"))), F.sum(F.when(~is_main, F.col("size")))).alias("other_blocks"),
+    main = F.max_by("part", F.struct("n", "part"))
+    size = F.max(F.struct("n", "part", "size"))["size"]
+    counts = parts.groupBy("label").agg(
+        main.alias("main"), _blocks(F.max("n"), size).alias("main_blocks"), _blocks(F.sum("n") - F.max("n"), F.sum("size") - size).alias("other_blocks")
     )
+    is_main = F.col("part") == F.col("main")
     last = F.col("main_blocks") + F.col("other_blocks") - 1
-    placed = again.join(counts, "label").withColumns(
-        {
-            "block": F.when(is_main, _block(F.lit(0), F.col("main_blocks"))).otherwise(_block(F.col("main_blocks"), F.col("other_blocks"))),
-            "others": F.sequence(F.when(is_main, F.col("main_blocks")).otherwise(0), last),
-        }
+    placed = _matched(again, counts, "label").select(
+        "label", "class", "id", "part",
+        F.when(is_main, _block(F.lit(0), F.col("main_blocks"))).otherwise(_block(F.col("main_blocks"), F.col("other_blocks"))).alias("block"),
+        F.sequence(F.when(is_main, F.col("main_blocks")).otherwise(0), last).alias("others"),
     )
-    return _confirmed(placed, own, words, percent)
+    return _units(placed, own).groupBy("label", "low", "high").applyInArrow(_confirm(words, percent), "src binary, dst binary")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -261,21 +342,22 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     ).checkpoint()
-    members = classes.select("class", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = members.join(hubs.drop("n"), "band").where(F.col("class") != F.col("hub"))
-    groups = connected_components(ties.select(F.col("class").alias("src"), F.col("hub").alias("dst")))
-
-    grouped = classes.join(groups.withColumnRenamed("node", "class"), "class").checkpoint()
-    sizes = grouped.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")
-    )
-    sized = grouped.join(sizes, "label").withColumn("bands", F.when(F.col("blocks") > 1, F.col("bands")))
-    first = connected_components(_first_links(sized, own, words, percent)).select(F.col("node").alias("class"), F.col("label").alias("part"))
-    sized = sized.join(first, "class", "left").withColumn("part", F.coalesce("part", "class")).checkpoint()
-    last = connected_components(_last_links(sized, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
-
-    whole = sized.select("class", "id", "part").join(last, "part", "left").select("class", "id", F.coalesce("whole", "part").alias("whole"))
+    near = _shared(classes.select("class", F.explode("bands").alias("bucket")), "class")
+    groups = _components(near.select(F.col("class").alias("src"), F.col("hub").alias("dst")))
+
+    grouped = classes.drop("bands").join(groups.withColumnRenamed("node", "class"), "class").checkpoint()
+    first = _first_links(grouped, own, words, percent).checkpoint()
+    joined = _components(first.where("bucket is null").select("src", "dst"))
+    parts = grouped.join(joined.select(F.col("node").alias("class"), F.col("label").alias("part")), "class", "left")
+    parts = parts.withColumn("part", F.coalesce("part", "class")).checkpoint()
+
+    rare = first.where("bucket is not null").select(F.col("src").alias("class"), "bucket").join(parts.drop("label"), "class")
+    open_rows = _shared(rare, "part").drop("bucket").distinct().checkpoint()
+    again = _components(open_rows.select(F.col("part").alias("src"), F.col("hub").alias("dst"))).withColumnRenamed("node", "part")
+    again = _matched(open_rows.drop("hub").distinct(), again, "part").checkpoint()
+    last = _components(_last_links(again, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
+
+    whole = parts.select("class", "id", "part").join(last, "part", "left").select("class", "id", F.coalesce("whole", "part").alias("whole"))
     component = whole.join(whole.groupBy("whole").agg(F.min("id").alias("component_id")), "whole").select("class", "component_id")
     found = classes.select("class", "id").join(component, "class", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
     found = found.checkpoint()  # as a plain table, the rows of a class with very many copies can be split in the next join
