@@ -29,12 +29,18 @@ _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """The bin of the run of four bytes that ends at each byte; A-Z is read as a-z, and blanks are alike."""
+def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bin of the run of four bytes that ends at each byte; A-Z is read as a-z, and blanks are alike.
+
+    A text begins as if after blanks, so no run holds bytes of two texts.
+    """
     x = _FOLD[data]
     run = x.copy()
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     for k in range(1, 4):
-        run[k:] |= x[:-k] << np.uint32(8 * k)
+        run[k:] |= np.where(place[k:] >= k, x[:-k], 32).astype(np.uint32) << np.uint32(8 * k)
+        run[:k] |= np.uint32(32 << 8 * k)
     run *= np.uint32(0x9E3779B1)
     return (run ^ (run >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(16)
 
@@ -45,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = batch.column("label").dictionary_encode()
         names, codes = labels.dictionary.to_pylist(), labels.indices.to_numpy()
         for first, data, offsets in text_slices(batch.column("text")):
-            bins = grams(data)
+            bins = grams(data, offsets)
             code = np.repeat(codes[first : first + len(offsets) - 1], np.diff(offsets))
             for k in np.unique(code):
                 sums[names[k]] = sums.get(names[k], 0) + np.bincount(bins[code == k], minlength=BINS)
@@ -79,9 +85,12 @@ def _segments(data: np.ndarray, offsets: np.ndarray, tables: np.ndarray) -> tupl
         return text, np.zeros((0, len(tables)))
     first = np.searchsorted(text, text)
     begins = np.flatnonzero((np.arange(len(text)) - first) % SEGMENT_WORDS == 0)
-    bins = grams(data)
-    edges = starts[begins]
-    parts = [np.add.reduceat(table[bins], edges, dtype=np.float64) for table in tables]
+    bins = grams(data, offsets)
+    ends = np.minimum(np.append(starts[begins[1:]], len(data)), offsets[text[begins] + 1])
+    edges = np.stack([starts[begins], ends], axis=1).ravel()
+    edges = edges[:-1] if edges[-1] == len(data) else edges
+    # Every other sum lies between segments; an empty one would give its first value, and is not read.
+    parts = [np.add.reduceat(table[bins], edges, dtype=np.float64)[::2] for table in tables]
     return text[begins], np.stack(parts, axis=1)
 
 

@@ -358,7 +358,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     last = _components(_last_links(again, own, words, percent)).select(F.col("node").alias("part"), F.col("label").alias("whole"))
 
     whole = parts.select("class", "id", "part").join(last, "part", "left").select("class", "id", F.coalesce("whole", "part").alias("whole"))
-    component = whole.join(whole.groupBy("whole").agg(F.min("id").alias("component_id")), "whole").select("class", "component_id")
+    component = _matched(whole, whole.groupBy("whole").agg(F.min("id").alias("component_id")), "whole").select("class", "component_id")
     found = classes.select("class", "id").join(component, "class", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
     found = found.checkpoint()  # as a plain table, the rows of a class with very many copies can be split in the next join
     out = signed.select("id", "n_shingles", "class").join(found, "class", "left")

@@ -67,10 +67,14 @@ _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(_SYMBOLS**3, np.int64)
     for batch in batches:
-        for _, data, _ in text_slices(batch.column("text")):
+        for _, data, offsets in text_slices(batch.column("text")):
             x = _SYMBOL[data]
             if len(x) > 2:
-                sums += np.bincount((x[:-2] * _SYMBOLS + x[1:-1]) * _SYMBOLS + x[2:], minlength=len(sums))
+                whole = np.ones(len(x), bool)  # runs that lie within one text
+                for k in (1, 2):
+                    whole[offsets[offsets >= k] - k] = False
+                runs = (x[:-2] * _SYMBOLS + x[1:-1]) * _SYMBOLS + x[2:]
+                sums += np.bincount(runs[whole[:-2]], minlength=len(sums))
     at = np.flatnonzero(sums)
     yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(sums[at])], ["run", "n"])
 

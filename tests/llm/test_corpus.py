@@ -328,3 +328,35 @@ def test_a_tiny_source_may_be_repeated_very_often(spark):
 )
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_a_text_is_judged_alike_alone_and_among_others(spark):
+    docs = [(prose(30), "en"), ("ça fût été où déjà là " * 9, "fr"), ("schön für über größe " * 9, "de")]
+    model = languages.fit_languages(spark.createDataFrame(docs, "text string, lang string"))
+    short = [random.Random(k).choice([" ", "", "\n"]).join(random.Random(k).choices(["été", "für", "ab", "où", "größe", "x"], k=1 + k % 3)) for k in range(150)]
+    together = languages.identify_languages(table(spark, short).coalesce(1), model).collect()
+    alone = languages.identify_languages(table(spark, short).repartition(150, "doc_id"), model).collect()
+    shuffled = languages.identify_languages(table(spark, short).orderBy("text").coalesce(1), model).collect()
+
+    def answers(rows):
+        return {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in rows}
+
+    assert answers(together) == answers(alone) == answers(shuffled)
+
+
+def test_letter_counts_do_not_depend_on_partitions(spark, texts):
+    one, many = table(spark, texts).coalesce(1), table(spark, texts).repartition(17)
+    assert np.array_equal(toxicity.fit_letters(one), toxicity.fit_letters(many))
+
+
+def test_texts_that_share_a_long_line_are_compared_in_few_units(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 20)
+    units = []
+    confirm = near_duplicates._units
+    monkeypatch.setattr(near_duplicates, "_units", lambda placed, own: units.append(confirm(placed, own)) or units[-1])
+    line = prose(120)
+    docs = [f"{line}\n{prose(80)}" for _ in range(300)]
+    docs += [edited(docs[0], 2), edited(docs[150], 3)]
+    got = near_duplicates.near_duplicates(table(spark, docs)).collect()
+    assert {r.doc_id: r.component_id for r in got if r.component_id != r.doc_id} == {300: 0, 301: 150}
+    assert units[0].select("label", "low").distinct().count() > 5 and units[1].count() < 100
