@@ -2,14 +2,14 @@
 
 ``plan`` is lazy and triggers nothing.  ``run`` executes it with these jobs:
 
-1. Write the deduplicated, flagged rows once, as a parquet table in the run
-   folder.  Target, quarantine and report all derive from that table, so they
-   come from one consistent reading of the input, and the written table cuts
-   the lineage so lost executors recompute from it rather than the source.
-2. Append the loaded rows, with surrogate ids and the load time, to the registry.
-3. Write the quarantine folder.
-4. Write the report; its raw-side numbers are one aggregate over the source
-   (the second and last pass over the input).
+1. Copy the input into the run folder, so that all numbers come from one
+   reading of the source, even if a file is replaced meanwhile.
+2. Write the deduplicated, flagged rows once, as a parquet table in the run
+   folder.  Target, quarantine and report all derive from that table, which cuts
+   the lineage so lost executors recompute from it rather than the input.
+3. Append the loaded rows, with surrogate ids and the load time, to the registry.
+4. Write the quarantine folder.
+5. Write the report; its raw-side numbers are one aggregate over the copied input.
 
 Any failed write raises, so a failed run is never reported as a success.
 """

@@ -10,6 +10,7 @@ shared location the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -460,14 +461,17 @@ def configured_batch_load(spark: SparkSession, tables: str, document: dict | Non
 
 
 def load_pending_files(spark: SparkSession, tables: str, log_path: str | None = None) -> DataFrame:
-    """Load the files that no attempt has loaded yet; with a lasting ``log_path``, a rerun loads only what is new."""
+    """Load the files that no attempt has loaded yet, so that a rerun loads only what is new.
+
+    Attempts are recorded at ``log_path``; by default, in one place for each
+    folder of tables under the session's checkpoint directory.
+    """
     from recordforge.plans.pending import load_pending
 
     log = spark.read.parquet(f"{tables}/load_log.parquet")
     out = run_folder(spark, "load_pending_files")
-    return load_pending(
-        spark, extract(spark, tables), lookups(spark, tables), log, out, log_path or f"{out}/load_log", now()
-    ).loaded
+    log_path = log_path or f"{out.rsplit('/', 1)[0]}/load_log/{hashlib.sha256(tables.encode()).hexdigest()[:16]}"
+    return load_pending(spark, extract(spark, tables), lookups(spark, tables), log, out, log_path, now()).loaded
 
 
 # ----------------------------------------------------------------------------- sinks and sources
@@ -502,12 +506,12 @@ def read_format_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_jdbc_job(spark: SparkSession, tables: str, url: str | None = None) -> DataFrame:
-    """Append the loaded rows to an embedded database table and read the table back."""
+    """Append the loaded rows to a new table of the database at ``url`` (default: an embedded one) and read the table back."""
     url = url or f"jdbc:derby:memory:registry_{uuid.uuid4().hex[:8]};create=true"
     table = "entities"
-    jdbc.run_statement(spark, url, jdbc.registry_ddl(table, database=jdbc.database_of(url)), "SELECT 1 AS ok FROM SYSIBM.SYSDUMMY1")
+    jdbc.run_statement(spark, url, jdbc.registry_ddl(table, database=jdbc.database_of(url)))
     rows = write_table(targeted(spark, tables), f"{run_folder(spark, 'write_jdbc')}/rows")
-    jdbc.write_jdbc(spark.read.parquet(rows), url, table)
+    jdbc.write_jdbc(jdbc.with_load_time(spark.read.parquet(rows), now()), url, table)
     back = jdbc.read_jdbc(spark, url, table)
     return back.select(
         F.col("entity_id").cast("bigint"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,26 +28,27 @@ def read_csv(
     are dropped.  A quoted field may hold the separator, and a doubled quote
     inside it stands for one quote.  Empty fields, quoted or not, read as NULL.
     Each file's header line is skipped, with or without a byte-order mark.
+    A line of blanks gives a row, as any line but an empty one does.  Spark's
+    reader skips such lines, so a second scan looks for them alone; not with
+    the option ``multiLine``, where they may lie inside a value.
     ``source_column`` receives the file name each row came from.
     """
     schema = schema or entity.extract_schema()
-    reader = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .options(**options)
-    )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    paths = paths if isinstance(paths, str) else list(paths)
+    parsing = {
+        "sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    } | options
+    rows = spark.read.schema(schema).options(header=header, encoding=encoding, enforceSchema=True, **parsing).csv(paths)
+    scans = [rows]
+    if str(options.get("multiLine", "false")).lower() != "true":
+        blank = spark.read.options(**options).text(paths).where(F.col("value").rlike(r"^[\x00-\x20]+$"))
+        fields = F.from_csv("value", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), parsing)
+        scans.append(blank.withColumn("__row", fields).select("*", *[F.col("__row")[f.name].alias(f.name) for f in schema]))
     if source_column:
-        df = df.withColumn(source_column, F.col("_metadata.file_name"))
-    return df
+        scans = [s.withColumn(source_column, F.col("_metadata.file_name")) for s in scans]
+    columns = [*rows.columns, *([source_column] if source_column else [])]
+    return reduce(DataFrame.unionByName, [s.select(columns) for s in scans])
 
 
 def read_format(

@@ -53,3 +53,11 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = df.select("EntityID")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,x.csv)]" in text
     assert "ReadSchema: struct<EntityID:string,source_file:string>" in text
+
+
+def test_pending_files_are_loaded_once(spark):
+    from recordforge.plans import jobs
+
+    folder = tables("odd")
+    first, second = jobs.load_pending_files(spark, folder).count(), jobs.load_pending_files(spark, folder).count()
+    assert first > 0 and second == 0

@@ -41,6 +41,12 @@ def test_csv_permissive_parsing(spark, scratch_dir):
     assert got["5"].source_file == "b.csv"
 
 
+def test_lines_of_blanks_give_rows(spark, scratch_dir):
+    write_file(scratch_dir, "a.csv", [HEADER, "1,A", "", "   ", "\t", "2,B"])
+    got = sorted((r.EntityID, r.EntityName, r.source_file) for r in read_csv(spark, scratch_dir).collect())
+    assert got == [("\t", None, "a.csv"), ("   ", None, "a.csv"), ("1", "A", "a.csv"), ("2", "B", "a.csv")]
+
+
 def test_quarantine_folder_round_trip(spark, scratch_dir):
     rows = spark.createDataFrame(
         [("1", "  spaced  ", "Missing required fields"), ("2", None, "Invalid entity type")],
@@ -77,7 +83,7 @@ def test_formats_round_trip(spark, scratch_dir, fmt):
 
 def test_jdbc_append_and_failure(spark):
     url = "jdbc:derby:memory:regtest;create=true"
-    jdbc.run_statement(spark, url, jdbc.registry_ddl("entities"), "SELECT 1 AS ok FROM SYSIBM.SYSDUMMY1")
+    jdbc.run_statement(spark, url, jdbc.registry_ddl("entities"))
     typed = [
         f"CAST(NULL AS {'DATE' if c in ('incorporation_date', 'last_update') else 'STRING'}) AS {c}"
         for c in entity.TARGET_NAMES[1:]
@@ -87,6 +93,12 @@ def test_jdbc_append_and_failure(spark):
     jdbc.write_jdbc(rows, url, "entities")
     back = jdbc.read_jdbc(spark, url, "entities").collect()
     assert len(back) == 2 and len({r.entity_id for r in back}) == 2 and all(r.created_at for r in back)
+    moment = dt.datetime(2026, 7, 1, 12, 30, 15, 250000, dt.timezone.utc)
+    jdbc.write_jdbc(jdbc.with_load_time(rows, moment), url, "entities")
+    times = jdbc.read_jdbc(spark, url, "entities").selectExpr("unix_micros(created_at) AS t").collect()
+    assert int(moment.timestamp() * 1_000_000) in {r.t for r in times}
+    stored = spark.read.format("jdbc").options(url=url, query='SELECT CAST("created_at" AS CHAR(29)) AS "t" FROM "entities"').load()
+    assert any(r.t.startswith("2026-07-01 12:30:15.25") for r in stored.collect())
     too_long = rows.selectExpr("repeat('x', 151) AS entity_name", *entity.TARGET_NAMES[1:])
     with pytest.raises(Exception):
         jdbc.write_jdbc(too_long, url, "entities")
