@@ -128,9 +128,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id: str = "doc_id"
     and the smallest id that has its beginning (``first_id``; where that is the
     row's own id, the passage is the one to keep).  Found are passages of whole
     chunks whose true extent, which ends somewhere in the chunks around them,
-    can be over ``least_words``: none longer is missed, and some a little
-    shorter are found.  The exception is a stretch that says one word over and
-    over: it looks alike everywhere and has no cut inside.  Repetition within one document is not counted.  Rows
+    can be over ``least_words``; some a little shorter are found too.  A longer
+    one is missed if no whole pair of chunks lies in it, which is rare but for
+    a stretch that says one word over and over: it looks alike everywhere and
+    has no cut inside.  Repetition within one document is not counted.  Rows
     with a NULL id or without text are left out; rows repeating an id count as
     one document.
     """
@@ -138,6 +139,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id: str = "doc_id"
     kind = own.schema["id"].dataType.simpleString()
     pairs = own.mapInArrow(_digest, f"id {kind}, place int, digest bigint")
     known = pairs.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id <> last_id")
-    shared = pairs.join(known.drop("last_id"), "digest").groupBy("id").agg(F.collect_set(F.struct("place", "first_id")).alias("shared"))
+    # With the second key the join can't reuse the aggregate's partitions, so Spark can split the rows of a very common pair.
+    check = F.xxhash64("digest")
+    common = pairs.withColumn("check", check).join(known.drop("last_id").withColumn("check", check), ["digest", "check"])
+    shared = common.groupBy("id").agg(F.collect_set(F.struct("place", "first_id")).alias("shared"))
     found = own.join(shared, "id").mapInArrow(_runs(least_words), f"id {kind}, passages array<struct<start:int,end:int,n_words:int,first_id:{kind}>>")
     return found.withColumnRenamed("id", id)
