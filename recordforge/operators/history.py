@@ -87,3 +87,14 @@ def at_arrival(cleaned: DataFrame, history: DataFrame) -> DataFrame:
         *own, *KEY, F.lit(None).cast("timestamp").alias("version_from"), F.lit(None).cast("int").alias("changed_fields")
     )
     return met.unionByName(rest)
+
+
+def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(key, action, registry columns): the entities whose current version in ``old`` is not that in ``new``.
+
+    They are ``removed`` (with NULL columns) when ``new`` lacks them, else ``restored``.
+    """
+    a, b = (versions.select(*KEY, F.struct(*entity.TARGET_NAMES).alias(name)) for versions, name in ((old, "old"), (new, "new")))
+    changed = a.join(b, list(KEY), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    action = F.when(F.col("new").isNull(), "removed").otherwise("restored")
+    return changed.select(*KEY, action.alias("action"), *[F.col(f"new.{c}").alias(c) for c in entity.TARGET_NAMES])

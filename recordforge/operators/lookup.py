@@ -12,7 +12,7 @@ shuffle, one projection for all fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,3 +93,25 @@ def map_values_coalesced(
     key = F.upper(F.coalesce(*[F.col(s) for s in sources]))
     m = _loaded(value_map).literal(field)
     return df.withColumn(output, key if m is None else literal_lookup(m, key, key)[0])
+
+
+def propose_aliases(trimmed: DataFrame, value_map: DataFrame, names: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Aliases for names that ``value_map`` lacks, from the codes that stand beside them.
+
+    ``names`` gives the name and code column of each field.  Case is ignored.
+    The proposed code is the one on most rows of a name, of equally frequent
+    ones the first; names that never stand beside a code get no proposal.
+    ``changed_rows`` are those whose own code is missing or written otherwise.
+    """
+    pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.col(name).alias("name"), F.col(code).alias("code")) for field, (name, code) in names.items()])
+    rows = trimmed.select(F.explode(pairs).alias("p")).select("p.*").where("name is not null")
+    # One row for each name and code first, so a very common name fills no task.
+    counts = rows.groupBy("field", F.upper("name").alias("alias"), F.upper("code").alias("canonical")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("code") == F.upper("code")).alias("exact")
+    )
+    unmapped = counts.join(value_map.select("field", F.upper("alias").alias("alias")), ["field", "alias"], "left_anti")
+    coded = F.when(F.col("canonical").isNotNull(), F.struct(-F.col("n"), "canonical"))
+    best = unmapped.groupBy("field", "alias").agg(F.sum("n").alias("name_rows"), F.min_by(F.struct("canonical", "n", "exact"), coded).alias("best"))
+    return best.where("best.canonical is not null").select(
+        "field", "alias", "best.canonical", "name_rows", F.col("best.n").alias("agreeing_rows"), (F.col("name_rows") - F.col("best.exact")).alias("changed_rows")
+    )

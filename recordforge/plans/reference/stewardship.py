@@ -115,3 +115,21 @@ RELOADED_QUARANTINE = _reloaded()
 REGISTRY_HISTORY = _w(_scored_ctes(), "SELECT * FROM history", _history_ctes())
 REGISTRY_AT_ARRIVAL = _at_arrival()
 LINK_CANDIDATES = _link_candidates()
+
+ALIAS_PROPOSALS = """
+WITH named AS (
+  SELECT 'country' AS field, upper(NULLIF(trim(Country, ' '), '')) AS alias, NULLIF(trim(CountryCode, ' '), '') AS code FROM entity_extract
+  UNION ALL SELECT 'state', upper(NULLIF(trim(State, ' '), '')), NULLIF(trim(StateCode, ' '), '') FROM entity_extract
+),
+unmapped AS (
+  SELECT * FROM named n WHERE alias IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM value_map v WHERE v.field = n.field AND upper(v.alias) = n.alias)
+),
+best AS (
+  SELECT field, alias, upper(code) AS canonical, count(*) AS agreeing_rows FROM unmapped WHERE code IS NOT NULL GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY field, alias ORDER BY count(*) DESC, upper(code)) = 1
+)
+SELECT field, alias, canonical, count(*) AS name_rows, any_value(agreeing_rows) AS agreeing_rows,
+  count(*) FILTER (WHERE code IS DISTINCT FROM canonical) AS changed_rows
+FROM unmapped JOIN best USING (field, alias) GROUP BY field, alias, canonical
+"""

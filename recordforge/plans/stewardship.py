@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from recordforge import entity
 from recordforge.functions.dates import parse_date
 from recordforge.operators import history as H
+from recordforge.operators.dedup import group_key
 from recordforge.operators.golden import filled_values, golden_records
-from recordforge.operators.lookup import Lookups, apply_literal_steps
+from recordforge.operators.lookup import Lookups, apply_literal_steps, propose_aliases
 from recordforge.operators.names import link_candidates, similar_name_pairs
 from recordforge.operators.registry import change_detection
 from recordforge.operators.rules import Rule, quarantine_reasons, validation_flags
 from recordforge.operators.target import add_load_columns, map_to_target
 from recordforge.plans import jobs
-from recordforge.plans.batch import read_optional
+from recordforge.plans.batch import plan, read_optional
+from recordforge.plans.settings import PipelineSettings
 from recordforge.sources.sinks import read_text_folder, write_quarantine, write_table
 
 
@@ -123,3 +125,49 @@ def fuzzy_name_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def registry_link_candidates(spark: SparkSession, tables: str) -> DataFrame:
     registry = jobs.registry(spark, tables)
     return link_candidates(change_detection(jobs.targeted(spark, tables), registry), registry)
+
+
+def withdraw_failed_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the registry as it stands without the files whose load never succeeded, and return every entity that this changes.
+
+    A file is withdrawn when it has attempts in the load log, but none that
+    succeeded.  An entity is ``removed`` when only such files brought it, else ``restored``.
+    """
+    registry, cleaned = jobs.registry(spark, tables), jobs.cleaned(spark, tables)
+    log = spark.read.parquet(f"{tables}/load_log.parquet")
+    withdrawn = log.groupBy("source_file").agg(F.max(F.col("outcome") == "succeeded").alias("done")).where("not done")
+    kept = cleaned.join(withdrawn.select("source_file"), "source_file", "left_anti")
+    corrected = H.registry_history(registry, kept).where("valid_to is null").drop("valid_to")
+    new = spark.read.parquet(write_table(corrected, f"{jobs.run_folder(spark, 'withdraw_failed_loads')}/registry"))
+    return H.corrections(H.registry_history(registry, cleaned).where("valid_to is null"), new)
+
+
+def settings_impact(
+    spark: SparkSession, tables: str, old: Mapping | None = None, new: Mapping = jobs.CONFIGURED_SETTINGS
+) -> DataFrame:
+    """Every entity whose outcome or loaded values differ between two settings documents; nothing is loaded.
+
+    Both documents are checked before any data is read.
+    """
+    both = [PipelineSettings.from_document(dict(document or {})) for document in (old, new)]
+    raw, lookups = jobs.extract(spark, tables), jobs.lookups(spark, tables)
+    kind, value = group_key()
+    values = F.struct(*[F.col(source).alias(name) for source, name in entity.TARGET_COLUMNS])
+    runs = [
+        plan(raw, lookups, settings).flagged.select(
+            kind.alias("key_kind"), value.alias("key_value"),
+            F.when(F.col("is_valid"), "loaded").otherwise("quarantined").alias(f"{name}_outcome"), values.alias(name),
+        ).where("key_kind is not null")
+        for name, settings in zip(("old", "new"), both, strict=True)
+    ]
+    changed = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in entity.TARGET_NAMES]
+    loaded = (F.col("old_outcome") == "loaded") & (F.col("new_outcome") == "loaded")
+    compared = runs[0].join(runs[1], ["key_kind", "key_value"]).withColumn("changed_columns", F.when(loaded, F.concat_ws(",", *changed)))
+    return compared.where("old_outcome <> new_outcome or changed_columns <> ''").drop("old", "new")
+
+
+def alias_proposals(spark: SparkSession, tables: str) -> DataFrame:
+    """Write proposed aliases for unmapped country and state names for review, and return them."""
+    names = {"country": ("Country", "CountryCode"), "state": ("State", "StateCode")}
+    proposals = propose_aliases(jobs.trimmed(spark, tables), jobs.value_map(spark, tables), names)
+    return spark.read.parquet(write_table(proposals, f"{jobs.run_folder(spark, 'alias_proposals')}/proposals"))

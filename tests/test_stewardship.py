@@ -21,6 +21,7 @@ REFERENCE = {
     "registry_history": reference.REGISTRY_HISTORY,
     "registry_at_arrival": reference.REGISTRY_AT_ARRIVAL,
     "registry_link_candidates": reference.LINK_CANDIDATES,
+    "alias_proposals": reference.ALIAS_PROPOSALS,
 }
 
 
@@ -134,3 +135,46 @@ def test_reload_splits_the_quarantine(spark):
     assert spark.read.parquet(first.registry_path).count() == registered + loaded
     none = stewardship.reload_quarantine(spark, first.quarantine_path, {}, jobs.run_folder(spark, "reload"), jobs.now())
     assert none.loaded.count() == 0
+
+
+def current_versions(con):
+    """Registry columns of each entity's current version, by key."""
+    return {row[:2]: row[2:12] for row in con.execute(reference.REGISTRY_HISTORY).fetchall() if row[-1] is None}
+
+
+def test_withdrawn_files_leave_the_registry(spark):
+    folder = tables("sf0.001")
+    old, new = duck(folder), duck(folder)
+    new.execute(
+        f"CREATE OR REPLACE VIEW entity_extract AS SELECT * FROM read_parquet('{folder}/entity_extract.parquet') WHERE source_file NOT IN "
+        "(SELECT source_file FROM load_log GROUP BY 1 HAVING NOT bool_or(outcome = 'succeeded'))"
+    )
+    before, after = current_versions(old), current_versions(new)
+    expected = {
+        (*key, "restored" if key in after else "removed", *after.get(key, [None] * 10))
+        for key in before.keys() | after.keys()
+        if before.get(key) != after.get(key)
+    }
+    got = stewardship.withdraw_failed_loads(spark, folder).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_impact_of_settings(spark):
+    from recordforge.plans import jobs
+
+    folder = tables("odd")
+    got = stewardship.settings_impact(spark, folder).collect()
+    loaded = {"old": jobs.map_to_target(spark, folder), "new": jobs.configured_batch_load(spark, folder)}
+    by_key = {
+        run: {("registration", r.registration_number) if r.registration_number else ("name", r.entity_name): r for r in rows.collect()}
+        for run, rows in loaded.items()
+    }
+    old, new = by_key["old"], by_key["new"]
+    expected = {(*k, "loaded", "quarantined", None) for k in old.keys() - new.keys()} | {(*k, "quarantined", "loaded", None) for k in new.keys() - old.keys()}
+    for k in old.keys() & new.keys():
+        if changed := [c for c, a, b in zip(old[k].__fields__, old[k], new[k], strict=True) if a != b]:
+            expected.add((*k, "loaded", "loaded", ",".join(changed)))
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
+    assert stewardship.settings_impact(spark, folder, new={}).count() == 0
+    with pytest.raises(ValueError):
+        stewardship.settings_impact(spark, "no such folder", new={"unknown": 1})
