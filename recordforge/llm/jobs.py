@@ -164,6 +164,7 @@ def archived_pages(spark: SparkSession, archives: DataFrame) -> DataFrame:
     read = legacy_archives.read_archives(spark, folder, payloads=False).where("type <> 'warcinfo'")
     pages = read.select(number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to").checkpoint()
     kept = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
-    return pages.join(kept, "refers_to", "left").select(
+    # Spark takes both sides for as small as the list of archives they were read from, and would broadcast one.
+    return pages.join(kept.hint("merge"), "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"), "record_id"
     )
