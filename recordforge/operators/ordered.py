@@ -1,4 +1,4 @@
-"""Skew-safe scans over sorted groups: positions, runs of equal rows, and the greatest or least value on one side.
+"""Skew-safe scans over sorted groups: positions, runs of equal rows, running distinct counts, and the greatest or least value on one side.
 
 A window partitioned by the group key sends a whole group to one task, so a
 placeholder key holding a third of all rows would stall the job.  These
@@ -82,6 +82,21 @@ def max_of_preceding(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     return carried.withColumn(out_col, F.greatest(out_col, "__earlier")).select(*df.columns, out_col)
 
 
+def distinct_so_far(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], sketch_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the HyperLogLog estimate of distinct values in ``sketch_col`` of this row and all before it in its group.
+
+    NULL sketches hold no values.  The order must be unique in a group.
+    """
+    ranges = _sorted_ranges(df, group_cols, order)
+    united = ranges.groupBy(_RANGE, _GROUP).agg(F.hll_union_agg(sketch_col).alias("__united"))
+    earlier_ranges = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    rows_so_far = Window.partitionBy(_RANGE, _GROUP).orderBy(*order, _TIE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranges.withColumn("__here", F.hll_union_agg(sketch_col).over(rows_so_far))
+    carried = _with_carry(local, united, F.hll_union_agg("__united").over(earlier_ranges), "__earlier")
+    both = F.coalesce(F.hll_union("__here", "__earlier"), "__here")
+    return carried.withColumn(out_col, F.hll_sketch_estimate(both).cast("double")).select(*df.columns, out_col)
+
+
 def runs_of_equal(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str], end_col: str) -> DataFrame:
     """The first row of each run of equal ``value_cols`` within a group, in ascending ``order_col``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordforge import entity
 from recordforge.functions.dates import parse_date
-from recordforge.operators.ordered import min_of_following
+from recordforge.operators.ordered import distinct_so_far, min_of_following
 
 
 def _stack(df: DataFrame, columns: Sequence[str], name: str = "column_name", value: str = "value") -> DataFrame:
@@ -184,3 +184,37 @@ def date_format_usage(trimmed: DataFrame, formats: dict[str, Sequence[str]] | No
         .agg(F.sum("rows").cast("bigint").alias("rows"))
         .select("field", "position", label.alias("format"), "rows")
     )
+
+
+#: Registers of a file's sketch, as a power of two: 2^12 give a standard error under 2 % in up to 4 KB.
+SKETCH_SIZE = 12
+
+
+def file_arrivals(df: DataFrame, file_col: str = entity.SOURCE_FILE, time_col: str = entity.RECEIVED_AT) -> DataFrame:
+    """(source_file, rows, first_received) of each file; together they tell whether a stored profile still fits."""
+    return df.groupBy(F.col(file_col).alias("source_file")).agg(F.count(F.lit(1)).alias("rows"), F.min(time_col).alias("first_received"))
+
+
+def file_profiles(
+    df: DataFrame, columns: Sequence[str] = entity.FIELDS, file_col: str = entity.SOURCE_FILE, time_col: str = entity.RECEIVED_AT
+) -> DataFrame:
+    """One combinable profile per file and column: its non-NULL values' count and a HyperLogLog sketch of them.
+
+    Sketches pass over empty text, so every value gets a character in front.
+    """
+    sketches = [F.struct(F.count(c).alias("filled_rows"), F.hll_sketch_agg(F.concat(F.lit("="), c), F.lit(SKETCH_SIZE)).alias("sketch")).alias(f"__{c}") for c in columns]
+    wide = df.groupBy(F.col(file_col).alias("source_file")).agg(F.count(F.lit(1)).alias("rows"), F.min(time_col).alias("first_received"), *sketches)
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__{c}.filled_rows"), F.col(f"__{c}.sketch")) for c in columns])
+    return wide.select("source_file", "rows", "first_received", F.inline(each))
+
+
+def combined_profiles(profiles: DataFrame) -> DataFrame:
+    """Distinct values of each file, and of it and all earlier ones together, from stored profiles alone.
+
+    Files are ordered by their first arrival, then by name.  Estimates are
+    within 10 % of the exact count; no values give 0.
+    """
+    order = [F.col("first_received").asc(), F.col("source_file").asc()]
+    running = distinct_so_far(profiles, ["column_name"], order, "sketch", "distinct_so_far")
+    own = F.hll_sketch_estimate("sketch").cast("double").alias("distinct_values")
+    return running.select("source_file", "column_name", "rows", "filled_rows", own, "distinct_so_far")

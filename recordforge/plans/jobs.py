@@ -84,6 +84,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/recordforge/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def kept_folder(spark: SparkSession, name: str, tables: str) -> str:
+    """The folder that a job keeps for one folder of tables, run after run, under the session's checkpoint directory."""
+    return f"{run_folder(spark, name).rsplit('/', 1)[0]}/{name}/{hashlib.sha256(tables.encode()).hexdigest()[:16]}"
+
+
 def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -470,7 +475,7 @@ def load_pending_files(spark: SparkSession, tables: str, log_path: str | None =
 
     log = spark.read.parquet(f"{tables}/load_log.parquet")
     out = run_folder(spark, "load_pending_files")
-    log_path = log_path or f"{out.rsplit('/', 1)[0]}/load_log/{hashlib.sha256(tables.encode()).hexdigest()[:16]}"
+    log_path = log_path or kept_folder(spark, "load_log", tables)
     return load_pending(spark, extract(spark, tables), lookups(spark, tables), log, out, log_path, now()).loaded
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from recordforge import entity
 from recordforge.functions.dates import parse_date
 from recordforge.operators import history as H
+from recordforge.operators import dependencies as D
+from recordforge.operators import profile as P
 from recordforge.operators.dedup import group_key
 from recordforge.operators.golden import filled_values, golden_records
 from recordforge.operators.lookup import Lookups, apply_literal_steps, propose_aliases
@@ -171,3 +173,44 @@ def alias_proposals(spark: SparkSession, tables: str) -> DataFrame:
     names = {"country": ("Country", "CountryCode"), "state": ("State", "StateCode")}
     proposals = propose_aliases(jobs.trimmed(spark, tables), jobs.value_map(spark, tables), names)
     return spark.read.parquet(write_table(proposals, f"{jobs.run_folder(spark, 'alias_proposals')}/proposals"))
+
+
+#: Fields among which dependencies are sought: all but the id.
+DEPENDENCY_FIELDS = tuple(f for f in entity.FIELDS if f != entity.ID)
+
+
+def field_dependencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Find which fields decide others, and write the rows that break the rule with the value usual in their group.
+
+    Repeats of a file's line count once.  The search reads the needed values
+    several times, so they are written first.
+    """
+    out = jobs.run_folder(spark, "field_dependencies")
+    lines = jobs.cleaned(spark, tables).select(*jobs.PROV, *DEPENDENCY_FIELDS).dropDuplicates(list(jobs.PROV))
+    rows = spark.read.parquet(write_table(lines, f"{out}/lines"))
+    found = D.find_dependencies(rows, DEPENDENCY_FIELDS)
+    usual = spark.read.parquet(write_table(D.usual_values(rows, found), f"{out}/usual_values"))
+    write_table(D.exception_rows(rows, found, usual, jobs.PROV), f"{out}/exceptions")
+    return spark.createDataFrame(
+        [(",".join(d.determinant), d.dependent, d.rows, d.exception_rows) for d in found],
+        "determinant string, dependent string, rows bigint, exception_rows bigint",
+    )
+
+
+def file_profiles(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Profile the files that have no stored profile yet, and combine the profiles of all files.
+
+    Profiles are kept at ``store``; name one to keep them beyond the session's
+    checkpoint directory.  A file whose number of rows or first arrival changed
+    is profiled anew.
+    """
+    store = store or jobs.kept_folder(spark, "file_profiles", tables)
+    raw = jobs.extract(spark, tables)
+    files, identity = P.file_arrivals(raw), ["source_file", "rows", "first_received"]
+    stored = read_optional(spark, store)
+    new = files if stored is None else files.join(stored, identity, "left_anti")
+    names = [r["source_file"] for r in new.select("source_file").collect()]
+    if names or stored is None:
+        write_table(P.file_profiles(raw.where(F.col(entity.SOURCE_FILE).isin(names))), store, mode="append")
+    profiles = spark.read.parquet(store).dropDuplicates([*identity, "column_name"])
+    return P.combined_profiles(profiles.join(files, identity, "left_semi"))
