@@ -158,6 +158,32 @@ def deduplicate(
     return _best_by_survivor_order(grouped, [*within, KIND, VALUE, SOLO], order).drop(KIND, VALUE, SOLO)
 
 
+def deduplicate_with_totals(
+    df: DataFrame, totals: str, keep_last: bool = False, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS
+) -> DataFrame:
+    """What ``deduplicate`` keeps, with the struct of numbers ``totals`` summed over each row's whole group.
+
+    The sums over the result are those over all rows of ``df``, so figures on
+    the input need no second reading.  One aggregate does both: a row's sort
+    keys and values form one struct, and the least (or last) of a group is its
+    survivor.  All columns must be orderable.
+    """
+    columns = [c for c in df.columns if c != totals]
+    if keep_last:
+        order = (entity.RECEIVED_AT, entity.SOURCE_FILE, entity.SOURCE_LINE)
+        best = F.max(F.struct(*order, *[c for c in columns if c not in order]))
+    else:
+        recency = F.col("LastUpdate")
+        keys = [-completeness_score(df), recency.isNull(), -F.unix_date(recency), -name_length(F.col(entity.NAME))]
+        order = [c for c in dict.fromkeys((entity.ID, entity.SOURCE_FILE, entity.SOURCE_LINE, *entity.FIELDS, *columns)) if c in columns]
+        nulls_last = [k for c in order for k in (F.col(c).isNull().alias(f"__no_{c}"), F.col(c))]
+        best = F.min(F.struct(*[k.alias(f"__{n}") for n, k in enumerate(keys)], *nulls_last))
+    names = df.schema[totals].dataType.names
+    sums = [F.sum(f"{totals}.{name}").alias(f"__sum_{name}") for name in names]
+    groups = with_group(df, key_tiers).groupBy(KIND, VALUE, SOLO).agg(best.alias("__best"), *sums)
+    return groups.select(*[F.col(f"__best.{c}") for c in columns], F.struct(*[F.col(f"__sum_{name}").alias(name) for name in names]).alias(totals))
+
+
 def dedup_keep_last(df: DataFrame, key_tiers: Sequence[tuple[str, str]] = entity.KEY_TIERS) -> DataFrame:
     """Deduplicate keeping the most recently received row of each group."""
     return deduplicate(df, keep_last_order(), key_tiers)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from recordforge import entity
 from recordforge.functions.dates import render_date
 from recordforge.operators.clean import parse_dates, trim_to_null
-from recordforge.operators.lookup import map_values
+from recordforge.operators.lookup import Lookups, load_lookups, map_values
 from recordforge.operators.rules import Rule, reasons_array
 
 
@@ -142,53 +142,50 @@ FIX_METRICS = (
 _STEP_METRIC = {"country": "countrycode", "state": "statecode", "status": "status", "industry": "industry"}
 
 
-def raw_pass(
+def counted_cleaning(
     raw: DataFrame,
-    value_map: DataFrame,
+    value_map: DataFrame | Lookups,
     fields: Sequence[str] = entity.FIELDS,
     lookup_steps: Sequence[tuple[str, str, str]] = entity.LOOKUP_STEPS,
     date_formats: dict[str, Sequence[str]] | None = None,
+    century_start: int = entity.CENTURY_START,
     profile_columns: Sequence[str] = entity.PROFILE_COLUMNS,
 ) -> DataFrame:
-    """One aggregate over the raw rows: the raw profile and every fix counter.
+    """The raw rows trimmed, with parsed dates and mapped values, and what that changed in each row as ``raw_counts``.
 
-    Columns: ``total_count``, ``raw__<column>`` (non-NULL raw counts) and the
-    fix metrics.  Reading the source once for all of them keeps a full run at
-    two passes over the input.
+    ``raw_counts`` is a struct of numbers to be summed: ``total_count`` (1),
+    ``raw__<column>`` (1 where the raw value is non-NULL) and the fix metrics.
     """
     text_fields = [c for c in fields if isinstance(raw.schema[c].dataType, T.StringType)]
-    pre = raw.withColumns({f"__raw_{c}": F.col(c) for c in text_fields})
+    changed = lambda c, name: (~F.col(c).eqNullSafe(F.col(name))).cast("int")
+    counts = {"total_count": F.lit(1)} | {f"raw__{c}": F.col(c).isNotNull().cast("int") for c in profile_columns}
+    pre = raw.withColumns({f"__{name}": value for name, value in counts.items()} | {f"__raw_{c}": F.col(c) for c in text_fields})
     step = trim_to_null(pre, fields)
     # Cells blanked by trimming, fixed now: later steps may fill the same column again.
-    step = step.withColumn(
-        "__nulled",
-        sum_of([(F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull()).cast("int") for c in text_fields]),
-    )
+    step = step.withColumn("__null_handling", sum_of([changed(c, f"__raw_{c}") * F.col(c).isNull().cast("int") for c in text_fields]))
     date_cols = list((date_formats or {"IncorporationDate": 0, "LastUpdate": 0}).keys())
-    step = step.withColumns({f"__txt_{c}": F.col(c) for c in date_cols})
-    step = parse_dates(step, date_formats)
-    aggs = [F.count("*").alias("total_count")]
-    aggs += [F.count(F.col(f"__raw_{c}" if c in text_fields else c)).alias(f"raw__{c}") for c in profile_columns]
-    aggs += [
-        F.coalesce(F.sum("__nulled"), F.lit(0)).alias("null_handling"),
-        sum_of(
-            [
-                F.count_if(
-                    F.col(f"__txt_{c}").isNotNull() & ~F.col(f"__txt_{c}").eqNullSafe(render_date(F.col(c)))
-                )
-                for c in date_cols
-            ]
-        ).alias("date_format_fixes"),
-    ]
+    step = parse_dates(step.withColumns({f"__txt_{c}": F.col(c) for c in date_cols}), date_formats, century_start)
+    rendered = [(F.col(f"__txt_{c}").isNotNull() & ~F.col(f"__txt_{c}").eqNullSafe(render_date(F.col(c)))).cast("int") for c in date_cols]
+    step = step.withColumn("__date_format_fixes", sum_of(rendered))
+    names = [*counts, "null_handling", "date_format_fixes"]
+    lookups = value_map if isinstance(value_map, Lookups) else load_lookups(value_map)
     for field, source, target in lookup_steps:
-        before = f"__before_{field}"
-        step = map_values(step.withColumn(before, F.col(target)), value_map, field, source, target)
-        aggs.append(
-            F.count_if(~F.col(before).eqNullSafe(F.col(target))).alias(
-                f"{_STEP_METRIC.get(field, field)}_standardizations"
-            )
-        )
-    return step.agg(*aggs)
+        before, name = f"__before_{field}", f"{_STEP_METRIC.get(field, field)}_standardizations"
+        step = map_values(step.withColumn(before, F.col(target)), lookups, field, source, target)
+        step = step.withColumn(f"__{name}", changed(target, before))
+        names.append(name)
+    return step.select(*raw.columns, F.struct(*[F.col(f"__{name}").alias(name) for name in names]).alias("raw_counts"))
+
+
+def summed_counts(df: DataFrame) -> DataFrame:
+    """One row with the sums of ``raw_counts``; zeros for an empty table."""
+    names = df.schema["raw_counts"].dataType.names
+    return df.agg(*[F.coalesce(F.sum(f"raw_counts.{name}"), F.lit(0)).alias(name) for name in names])
+
+
+def raw_pass(raw: DataFrame, value_map: DataFrame | Lookups, *args, **settings) -> DataFrame:
+    """One aggregate over the raw rows: the raw profile and every fix counter of ``counted_cleaning``."""
+    return summed_counts(counted_cleaning(raw, value_map, *args, **settings))
 
 
 def fix_counts_from(wide: DataFrame) -> DataFrame:

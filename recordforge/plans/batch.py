@@ -2,14 +2,15 @@
 
 ``plan`` is lazy and triggers nothing.  ``run`` executes it with these jobs:
 
-1. Copy the input into the run folder, so that all numbers come from one
-   reading of the source, even if a file is replaced meanwhile.
-2. Write the deduplicated, flagged rows once, as a parquet table in the run
-   folder.  Target, quarantine and report all derive from that table, which cuts
-   the lineage so lost executors recompute from it rather than the input.
-3. Append the loaded rows, with surrogate ids and the load time, to the registry.
-4. Write the quarantine folder.
-5. Write the report; its raw-side numbers are one aggregate over the copied input.
+1. Write the deduplicated, flagged rows once, as a parquet table in the run
+   folder.  Each row carries the raw-side numbers of its duplicate group, so
+   the source is read once and all numbers tie, even if a file is replaced
+   meanwhile or a task is run again.  Target, quarantine and report all derive
+   from that table, which cuts the lineage so lost executors recompute from it
+   rather than the input.
+2. Append the loaded rows, with surrogate ids and the load time, to the registry.
+3. Write the quarantine folder.
+4. Write the report.
 
 Any failed write raises, so a failed run is never reported as a success.
 """
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from recordforge import entity
 from recordforge.operators import metrics
-from recordforge.operators.clean import clean
-from recordforge.operators.dedup import deduplicate, keep_last_order
+from recordforge.operators.clean import clean, clean_email
+from recordforge.operators.dedup import deduplicate, deduplicate_with_totals, keep_last_order
+from recordforge.operators.lookup import Lookups
 from recordforge.operators.rules import quarantine_reasons, validation_flags
 from recordforge.operators.target import add_load_columns, map_to_target
 from recordforge.plans.settings import PipelineSettings
@@ -73,18 +75,24 @@ def loaded_rows(flagged: DataFrame) -> DataFrame:
     return map_to_target(flagged)
 
 
-def report(p: BatchPlan, flagged: DataFrame, value_map: DataFrame) -> DataFrame:
-    """The (section, metric, value) report from the raw pass and the flagged table."""
-    s = p.settings
-    wide = metrics.raw_pass(p.raw, value_map, lookup_steps=s.lookup_steps, date_formats=s.date_formats())
-    raw_profile = metrics.raw_profile_from(wide, "raw")
-    valid_profile = metrics.profile_non_null(flagged.where(F.col("is_valid")), "valid")
-    summary = metrics.run_summary(wide.select("total_count").scalar(), flagged)
+def counted_rows(raw: DataFrame, value_map: DataFrame | Lookups, settings: PipelineSettings | None = None) -> DataFrame:
+    """The flagged rows of ``plan``, each with the ``raw_counts`` of its duplicate group."""
+    s = settings or PipelineSettings()
+    counted = metrics.counted_cleaning(raw, value_map, lookup_steps=s.lookup_steps, date_formats=s.date_formats(), century_start=s.century_start)
+    kept = deduplicate_with_totals(clean_email(counted, pattern=s.email_pattern), "raw_counts", s.keep == "last")
+    return validation_flags(kept, s.rules())
+
+
+def report(counted: DataFrame, settings: PipelineSettings | None = None) -> DataFrame:
+    """The (section, metric, value) report from the written rows of ``counted_rows``."""
+    s = settings or PipelineSettings()
+    wide = metrics.summed_counts(counted)
+    valid_profile = metrics.profile_non_null(counted.where(F.col("is_valid")), "valid")
     return metrics.quality_report(
-        summary,
+        metrics.run_summary(wide.select("total_count").scalar(), counted),
         metrics.fix_counts_from(wide),
-        metrics.rejection_breakdown(flagged, s.rules()),
-        metrics.before_after(raw_profile, valid_profile),
+        metrics.rejection_breakdown(counted, s.rules()),
+        metrics.before_after(metrics.raw_profile_from(wide, "raw"), valid_profile),
     )
 
 
@@ -121,11 +129,9 @@ def run(
     json_report: bool = False,
 ) -> RunOutputs:
     """Execute a whole run, writing under ``out_root``; returns the loaded rows and outputs."""
-    # One reading of the source serves the load and the report, whatever happens to the source meanwhile.
-    raw = spark.read.parquet(write_table(raw, f"{out_root}/raw"))
-    p = plan(raw, value_map, settings)
-    flagged_path = write_table(p.flagged, f"{out_root}/flagged")
-    flagged = spark.read.parquet(flagged_path)
+    s = settings or PipelineSettings()
+    counted = spark.read.parquet(write_table(counted_rows(raw, value_map, s), f"{out_root}/flagged"))
+    flagged = counted.drop("raw_counts")
     loaded = loaded_rows(flagged)
 
     registry_path = registry_path or f"{out_root}/registry"
@@ -133,8 +139,8 @@ def run(
     to_append = add_load_columns(loaded, run_time, existing)
     write_table(to_append, registry_path, mode="append")
 
-    q_path = write_quarantine(quarantine_reasons(flagged, p.settings.rules(), date_format=p.settings.output_date_format), f"{out_root}/quarantine", run_time)
-    rep = report(p, flagged, value_map)
+    q_path = write_quarantine(quarantine_reasons(flagged, s.rules(), date_format=s.output_date_format), f"{out_root}/quarantine", run_time)
+    rep = report(counted, s)
     rep_path = write_table(rep, f"{out_root}/report")
     if json_report:
         write_json_document(metrics.quality_report_json(spark.read.parquet(rep_path)), f"{out_root}/report_json")

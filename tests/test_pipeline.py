@@ -9,6 +9,7 @@ import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
+from recordforge.operators import metrics as M
 from recordforge.operators import registry as R
 from recordforge.plans import batch, jobs
 from recordforge.plans.pending import load_pending, verify_append
@@ -40,6 +41,23 @@ def test_batch_run_counts_tie_and_writes(spark, scratch_dir):
     assert reg2.count() == 2 * reg.count() and reg2.select("entity_id").distinct().count() == reg2.count()
 
 
+@pytest.mark.parametrize("keep", ["most_complete", "last"])
+@pytest.mark.parametrize("known_lines", [True, False])
+def test_one_reading_gives_rows_and_raw_figures(spark, keep, known_lines):
+    """The run's single aggregate keeps what the window keeps, and its sums are those over the raw rows."""
+    raw, lookups = jobs.extract(spark, tables("odd")), jobs.lookups(spark, tables("odd"))
+    if not known_lines:
+        raw = raw.withColumns({c: F.lit(None).cast(raw.schema[c].dataType) for c in ("source_file", "source_line")})
+        raw = raw.dropDuplicates(["received_at"]) if keep == "last" else raw
+    settings = PipelineSettings(keep=keep)
+    counted = batch.counted_rows(raw, lookups, settings)
+    plain = [c for c in counted.columns if c not in ("raw_counts", "received_at")]
+    expected = batch.plan(raw, lookups, settings).flagged.select(plain)
+    assert sorted(map(str, counted.select(plain).collect())) == sorted(map(str, expected.collect()))
+    assert M.summed_counts(counted).collect() == M.raw_pass(raw, lookups).collect()
+    assert M.summed_counts(counted.limit(0)).first().total_count == 0
+
+
 def test_failed_write_fails_the_run(spark, scratch_dir):
     blocker = os.path.join(scratch_dir, "blocked")
     with open(blocker, "w") as f:
