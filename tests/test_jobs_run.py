@@ -11,7 +11,7 @@ from recordforge.plans import jobs
 
 # Helpers that build inputs for the jobs rather than answer a question themselves.
 HELPERS = {"batch_outputs", "extract", "value_map", "lookups", "registry", "trimmed", "cleaned", "deduplicated", "flagged",
-           "targeted", "run_folder", "now", "verify_load"}
+           "targeted", "run_folder", "kept_folder", "now", "verify_load"}
 JOBS = sorted(
     name
     for name, f in vars(jobs).items()
