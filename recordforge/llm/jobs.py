@@ -38,7 +38,7 @@ def held_out(folds: int, fold: int):
 CRAWL_RULES = [
     url_rules.address_rule("org/", "allow"),
     url_rules.address_rule("example.org/es/", "block"),
-    url_rules.address_rule("example.org/en/1", "allow"),
+    url_rules.address_rule("example.org/en/1", "block"),
     url_rules.address_rule("com/fr/", "allow"),
     url_rules.address_rule("com/de/", "block"),
 ]

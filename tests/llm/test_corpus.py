@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from conftest import tables
 from recordforge.llm import decontamination, languages, line_cleaning, mixing, near_duplicates
+from recordforge.llm import jobs as corpus
 from recordforge.llm import repeated_passages, shards, token_files, toxicity, url_rules
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score string, shard string, row string, host string"
@@ -201,6 +202,21 @@ def test_url_rules_match_trying_every_rule(spark):
         assert r.verdict == (rules[texts.index(want)].verdict if want else "ask")
 
 
+def test_crawl_takes_only_the_allowed_addresses(spark, scratch_dir):
+    want = {
+        "http://a.org/es/1": ("org/", "allow"),
+        "http://www.example.org/es/1": ("example.org/es/", "block"),
+        "http://example.org/en/12": ("example.org/en/1", "block"),
+        "http://example.org/en/2": ("org/", "allow"),
+        "http://a.com/fr/casino": ("com/fr/", "allow"),
+        "http://a.com/de/1": ("com/de/", "block"),
+        "http://a.net/": (None, "allow"),
+    }
+    spark.createDataFrame(list(enumerate(want)), "page_id bigint, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    got = corpus.url_verdicts(spark, scratch_dir).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in got} == dict(enumerate(want.values()))
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 97, 1000])
 def test_shards_are_even_and_reproducible(spark, n):
     docs = table(spark, [f"t{k}" for k in range(n)], [k * k % 1013 if k % 50 else None for k in range(n)])
