@@ -1,13 +1,16 @@
 """The registry's change history: every state of an entity, merged into versions with the interval in which each was valid.
 
 States come from the registry's own rows and from successive upserts.  A run of
-equal successive states is one version.  Entities with very many states are
-scanned in sorted ranges, so none of them fills a task.
+equal successive states is one version.  Each entity's rows are brought together
+once, and built-in windows do the rest.  Entities with very many rows, such as a
+placeholder number's, are scanned in sorted ranges instead, so none of them
+fills a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,26 @@ from recordforge.operators.target import map_to_target
 
 KEY = ("key_kind", "key_value")
 
+#: An entity with more rows than this is scanned in sorted ranges.
+CROWDED_ROWS = 100_000
+#: Up to so many files, their times are sent to every task instead of sorting the rows by file.
+MANY_FILES = 100_000
+
+
+def _parts(registry: DataFrame, cleaned: DataFrame) -> list[tuple[DataFrame, DataFrame, bool]]:
+    """(registry rows, cleaned rows, crowded): the rows of ordinary entities and those without a key, then those of crowded entities, if any.
+
+    The driver receives the crowded keys only: at most one for each ``CROWDED_ROWS`` rows.
+    """
+    keyed = [t.withColumns({"__kind": kind, "__value": value}) for t, (kind, value) in ((registry, registry_key()), (cleaned, group_key()))]
+    keys = keyed[0].select("__kind", "__value").unionAll(keyed[1].select("__kind", "__value")).where("__kind is not null")
+    crowded = keys.groupBy("__kind", "__value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED_ROWS).drop("n").collect()
+    if not crowded:
+        return [(registry, cleaned, False)]
+    listed = F.broadcast(registry.sparkSession.createDataFrame(crowded, "__kind string, __value string"))
+    ways = (("left_anti", False), ("left_semi", True))
+    return [(*[t.join(listed, ["__kind", "__value"], how).drop("__kind", "__value") for t in keyed], is_crowded) for how, is_crowded in ways]
+
 
 def registry_states(registry: DataFrame, time_col: str = "created_at", id_col: str = "entity_id") -> DataFrame:
     """Each registry row as a state of its entity from ``time_col`` on; of rows with one time the greatest id counts."""
@@ -30,13 +53,19 @@ def registry_states(registry: DataFrame, time_col: str = "created_at", id_col: s
     )
 
 
-def upsert_states(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+def upsert_times(cleaned: DataFrame) -> DataFrame:
+    """(file, at): when each file's upsert happens, its latest arrival.  A file without any arrival time has none."""
+    times = cleaned.groupBy(entity.SOURCE_FILE).agg(F.max(entity.RECEIVED_AT).alias("at")).where("at is not null")
+    return F.broadcast(times) if times.limit(MANY_FILES + 1).count() <= MANY_FILES else times
+
+
+def upsert_states(cleaned: DataFrame, rules: Sequence[Rule] | None = None, times: DataFrame | None = None) -> DataFrame:
     """The states that successive upserts bring: one for each valid deduplicated row of an upsert.
 
-    An upsert holds the files of ``cleaned`` whose latest arrival is the same
-    time, and happens then.  A file without any arrival time brings no state.
+    An upsert holds the files whose latest arrival is the same time, and
+    happens then.  Pass ``times`` when ``cleaned`` holds only some rows of its files.
     """
-    times = cleaned.groupBy(entity.SOURCE_FILE).agg(F.max(entity.RECEIVED_AT).alias("at")).where("at is not null")
+    times = upsert_times(cleaned) if times is None else times
     # The second key keeps the join from reusing the aggregate's partitions, so that Spark can split the rows of a large file.
     check = F.xxhash64(entity.SOURCE_FILE)
     upserts = cleaned.withColumn("__check", check).join(times.withColumn("__check", check), [entity.SOURCE_FILE, "__check"]).drop("__check")
@@ -48,21 +77,36 @@ def upsert_states(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> Da
     )
 
 
-def versions(states: DataFrame) -> DataFrame:
+def versions(states: DataFrame, crowded: bool = True) -> DataFrame:
     """(key, registry columns, valid_from, valid_to): one row for each run of equal successive states of an entity.
 
     Of several states at one instant the last counts: the one with the greatest
     turn, then place.  ``valid_to`` is the next version's start and NULL for the
-    current version.
+    current version.  Unless entities may be ``crowded``, one task handles each.
     """
     last = Window.partitionBy(*KEY, "at").orderBy(F.col("turn").desc(), F.col("place").desc(), *[F.col(c) for c in entity.TARGET_NAMES])
-    single = states.withColumn("__rank", F.row_number().over(last)).where("__rank = 1").select(*KEY, *entity.TARGET_NAMES, F.col("at").alias("valid_from"))
-    return runs_of_equal(single, KEY, "valid_from", entity.TARGET_NAMES, "valid_to")
+    # Rows dealt out by key serve the windows over (key, at) and those over the key alike.
+    dealt = states if crowded else states.repartition(*KEY)
+    single = dealt.withColumn("__rank", F.row_number().over(last)).where("__rank = 1").select(*KEY, *entity.TARGET_NAMES, F.col("at").alias("valid_from"))
+    if crowded:
+        return runs_of_equal(single, KEY, "valid_from", entity.TARGET_NAMES, "valid_to")
+    in_time, value = Window.partitionBy(*KEY).orderBy("valid_from"), F.struct(*entity.TARGET_NAMES)
+    starts = single.withColumn("__previous", F.lag(value).over(in_time)).where(~F.col("__previous").eqNullSafe(value)).drop("__previous")
+    return starts.withColumn("valid_to", F.lead("valid_from").over(in_time))
+
+
+def _histories(registry: DataFrame, cleaned: DataFrame, rules: Sequence[Rule] | None) -> list[tuple[DataFrame, DataFrame, bool]]:
+    """(cleaned rows, versions, crowded) for each of ``_parts``."""
+    times = upsert_times(cleaned)
+    return [
+        (rows, versions(registry_states(loaded).unionByName(upsert_states(rows, rules, times)), crowded), crowded)
+        for loaded, rows, crowded in _parts(registry, cleaned)
+    ]
 
 
 def registry_history(registry: DataFrame, cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The versions of every entity over the registry's loads and the upserts of ``cleaned``."""
-    return versions(registry_states(registry).unionByName(upsert_states(cleaned, rules)))
+    return reduce(DataFrame.unionByName, [history for _, history, _ in _histories(registry, cleaned, rules)])
 
 
 def at_arrival(cleaned: DataFrame, history: DataFrame) -> DataFrame:

@@ -118,6 +118,27 @@ def test_repeating_the_latest_upsert_adds_no_version(spark):
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
 
 
+def test_crowded_entities_have_the_same_history(spark, monkeypatch):
+    from recordforge.operators import history
+    from recordforge.plans import jobs
+
+    tables_read = jobs.registry(spark, tables("odd")), jobs.cleaned(spark, tables("odd"))
+    run = lambda: [sorted(map(str, f(*tables_read).collect())) for f in (history.registry_history,)]
+    ordinary = run()
+    monkeypatch.setattr(history, "CROWDED_ROWS", 2)
+    monkeypatch.setattr(history, "MANY_FILES", 1)
+    assert run() == ordinary and all(ordinary)
+
+
+def test_history_moves_rows_twice_and_copies_none(spark):
+    """Once to deduplicate each upsert, once to bring an entity's states together; the third exchange holds one row per file."""
+    from recordforge.operators.history import registry_history
+    from recordforge.plans import jobs
+
+    plan = registry_history(jobs.registry(spark, tables("odd")), jobs.cleaned(spark, tables("odd")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3 and "ExistingRDD" not in plan
+
+
 def test_reload_splits_the_quarantine(spark):
     from recordforge.plans import jobs
     from recordforge.sources.sinks import read_text_folder
