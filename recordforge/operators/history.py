@@ -109,12 +109,18 @@ def registry_history(registry: DataFrame, cleaned: DataFrame, rules: Sequence[Ru
     return reduce(DataFrame.unionByName, [history for _, history, _ in _histories(registry, cleaned, rules)])
 
 
-def at_arrival(cleaned: DataFrame, history: DataFrame) -> DataFrame:
+def registry_at_arrival(registry: DataFrame, cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """``at_arrival`` for every row of ``cleaned`` and the history that it makes with ``registry``."""
+    return reduce(DataFrame.unionByName, [at_arrival(*part) for part in _histories(registry, cleaned, rules)])
+
+
+def at_arrival(cleaned: DataFrame, history: DataFrame, crowded: bool = True) -> DataFrame:
     """For every row of ``cleaned``, the version of its entity that stood just before the row arrived.
 
     Returns file, line, id, key, ``version_from`` and ``changed_fields``: in how
     many registry columns the row has a value that the version lacks.  Both are
-    NULL where the row has no key or no version stood.
+    NULL where the row has no key or no version stood.  Unless entities may be
+    ``crowded``, one task handles each.
     """
     kind, value = group_key()
     own = (entity.SOURCE_FILE, entity.SOURCE_LINE, entity.ID)
@@ -123,7 +129,10 @@ def at_arrival(cleaned: DataFrame, history: DataFrame) -> DataFrame:
     # A version never precedes the rows that arrive at its own instant.
     stood = history.select(*KEY, F.col("valid_from").alias("at"), F.lit(1).alias("turn"), F.struct("valid_from", *entity.TARGET_NAMES).alias("version"))
     keyed = rows.where("key_kind is not null and at is not null").unionByName(stood, allowMissingColumns=True)
-    found = max_of_preceding(keyed, KEY, [F.col("at").asc(), F.col("turn").asc()], "version", "found").where("turn = 0")
+    order = [F.col("at").asc(), F.col("turn").asc()]
+    before = Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = max_of_preceding(keyed, KEY, order, "version", "found") if crowded else keyed.withColumn("found", F.max("version").over(before))
+    found = scanned.where("turn = 0")
     changed = [F.when(F.col(f"row.{c}").isNotNull() & ~F.col(f"row.{c}").eqNullSafe(F.col(f"found.{c}")), 1).otherwise(0) for c in entity.TARGET_NAMES]
     count = F.aggregate(F.array(*changed), F.lit(0), lambda a, b: a + b)
     met = found.select(*own, *KEY, F.col("found.valid_from").alias("version_from"), F.when(F.col("found").isNotNull(), count).alias("changed_fields"))

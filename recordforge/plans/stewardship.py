@@ -114,8 +114,8 @@ def registry_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_at_arrival(spark: SparkSession, tables: str) -> DataFrame:
-    cleaned = jobs.cleaned(spark, tables)
-    return H.at_arrival(cleaned, H.registry_history(jobs.registry(spark, tables), cleaned))
+    """The registry version that stood when each extract row arrived."""
+    return H.registry_at_arrival(jobs.registry(spark, tables), jobs.cleaned(spark, tables))
 
 
 def fuzzy_name_pairs(spark: SparkSession, tables: str) -> DataFrame:

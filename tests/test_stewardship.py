@@ -123,7 +123,7 @@ def test_crowded_entities_have_the_same_history(spark, monkeypatch):
     from recordforge.plans import jobs
 
     tables_read = jobs.registry(spark, tables("odd")), jobs.cleaned(spark, tables("odd"))
-    run = lambda: [sorted(map(str, f(*tables_read).collect())) for f in (history.registry_history,)]
+    run = lambda: [sorted(map(str, f(*tables_read).collect())) for f in (history.registry_history, history.registry_at_arrival)]
     ordinary = run()
     monkeypatch.setattr(history, "CROWDED_ROWS", 2)
     monkeypatch.setattr(history, "MANY_FILES", 1)
