@@ -180,6 +180,12 @@ def test_withdrawn_files_leave_the_registry(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
 
 
+def test_withdrawal_copies_no_states(spark):
+    """Only the corrected registry is written; the comparison reads the tables themselves."""
+    plan = stewardship.withdraw_failed_loads(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan
+
+
 def test_impact_of_settings(spark):
     from recordforge.plans import jobs
 
