@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordforge import entity
-from recordforge.operators.dedup import deduplicate, group_key
+from recordforge.operators.dedup import deduplicate, group_key, survivor_sort_key
 from recordforge.operators.ordered import max_of_preceding, runs_of_equal
 from recordforge.operators.registry import registry_key
 from recordforge.operators.rules import Rule, validation_flags
@@ -26,6 +26,8 @@ KEY = ("key_kind", "key_value")
 
 #: An entity with more rows than this is scanned in sorted ranges.
 CROWDED_ROWS = 100_000
+#: Entities are counted in so many hashed buckets, and all entities of a crowded bucket are taken as crowded.
+KEY_BUCKETS = 1 << 16
 #: Up to so many files, their times are sent to every task instead of sorting the rows by file.
 MANY_FILES = 100_000
 
@@ -33,16 +35,17 @@ MANY_FILES = 100_000
 def _parts(registry: DataFrame, cleaned: DataFrame) -> list[tuple[DataFrame, DataFrame, bool]]:
     """(registry rows, cleaned rows, crowded): the rows of ordinary entities and those without a key, then those of crowded entities, if any.
 
-    The driver receives the crowded keys only: at most one for each ``CROWDED_ROWS`` rows.
+    Only bucket counts are shuffled, never the keys.  The driver receives the crowded buckets: at most one for each ``CROWDED_ROWS`` rows.
     """
-    keyed = [t.withColumns({"__kind": kind, "__value": value}) for t, (kind, value) in ((registry, registry_key()), (cleaned, group_key()))]
-    keys = keyed[0].select("__kind", "__value").unionAll(keyed[1].select("__kind", "__value")).where("__kind is not null")
-    crowded = keys.groupBy("__kind", "__value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED_ROWS).drop("n").collect()
+    bucket = lambda key: F.when(key[0].isNotNull(), F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+    placed = [t.withColumn("__bucket", bucket(key)) for t, key in ((registry, registry_key()), (cleaned, group_key()))]
+    buckets = placed[0].select("__bucket").unionAll(placed[1].select("__bucket")).where("__bucket is not null")
+    crowded = buckets.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED_ROWS).drop("n").collect()
     if not crowded:
         return [(registry, cleaned, False)]
-    listed = F.broadcast(registry.sparkSession.createDataFrame(crowded, "__kind string, __value string"))
+    listed = F.broadcast(registry.sparkSession.createDataFrame(crowded, "__bucket bigint"))
     ways = (("left_anti", False), ("left_semi", True))
-    return [(*[t.join(listed, ["__kind", "__value"], how).drop("__kind", "__value") for t in keyed], is_crowded) for how, is_crowded in ways]
+    return [(*[t.join(listed, "__bucket", how).drop("__bucket") for t in placed], is_crowded) for how, is_crowded in ways]
 
 
 def registry_states(registry: DataFrame, time_col: str = "created_at", id_col: str = "entity_id") -> DataFrame:
@@ -53,12 +56,25 @@ def registry_states(registry: DataFrame, time_col: str = "created_at", id_col: s
     )
 
 
-def upsert_times(cleaned: DataFrame) -> DataFrame:
-    """(file, at): when each file's upsert happens, its latest arrival.  A file without any arrival time has none."""
+def upsert_times(cleaned: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """(file, at): when each file's upsert happens, its latest arrival.  A file without any arrival time has none.
+
+    With ``withdrawn``, a table of files, ``kept`` tells which files are not in it.
+    """
     times = cleaned.groupBy(entity.SOURCE_FILE).agg(F.max(entity.RECEIVED_AT).alias("at")).where("at is not null")
+    if withdrawn is not None:
+        listed = withdrawn.select(entity.SOURCE_FILE, F.lit(False).alias("kept")).distinct()
+        times = times.join(listed, entity.SOURCE_FILE, "left").withColumn("kept", F.coalesce("kept", F.lit(True)))
     return F.broadcast(times) if times.limit(MANY_FILES + 1).count() <= MANY_FILES else times
 
 
+def _with_times(cleaned: DataFrame, times: DataFrame) -> DataFrame:
+    """``cleaned`` with the columns of ``times``, without the rows of files that have none."""
+    # The second key keeps the join from reusing the aggregate's partitions, so that Spark can split the rows of a large file.
+    check = F.xxhash64(entity.SOURCE_FILE)
+    return cleaned.withColumn("__check", check).join(times.withColumn("__check", check), [entity.SOURCE_FILE, "__check"]).drop("__check")
+
+
 def upsert_states(cleaned: DataFrame, rules: Sequence[Rule] | None = None, times: DataFrame | None = None) -> DataFrame:
     """The states that successive upserts bring: one for each valid deduplicated row of an upsert.
 
@@ -66,10 +82,7 @@ def upsert_states(cleaned: DataFrame, rules: Sequence[Rule] | None = None, times
     happens then.  Pass ``times`` when ``cleaned`` holds only some rows of its files.
     """
     times = upsert_times(cleaned) if times is None else times
-    # The second key keeps the join from reusing the aggregate's partitions, so that Spark can split the rows of a large file.
-    check = F.xxhash64(entity.SOURCE_FILE)
-    upserts = cleaned.withColumn("__check", check).join(times.withColumn("__check", check), [entity.SOURCE_FILE, "__check"]).drop("__check")
-    flagged = validation_flags(deduplicate(upserts, within=["at"]), rules)
+    flagged = validation_flags(deduplicate(_with_times(cleaned, times), within=["at"]), rules)
     columns = (*entity.TARGET_COLUMNS, ("at", "at"))
     kind, value = registry_key()
     return map_to_target(flagged, columns).select(
@@ -142,12 +155,38 @@ def at_arrival(cleaned: DataFrame, history: DataFrame, crowded: bool = True) ->
     return met.unionByName(rest)
 
 
-def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(key, action, registry columns): the entities whose current version in ``old`` is not that in ``new``.
+def _last_states(registry: DataFrame, cleaned: DataFrame, times: DataFrame, rules: Sequence[Rule] | None, crowded: bool) -> DataFrame:
+    """(key, old, new) of the entities in one of ``_parts``; see ``corrected_registry``."""
+    loaded = registry.select(
+        *[F.col(name).alias(source) for source, name in entity.TARGET_COLUMNS],
+        F.col("created_at").alias("at"), F.lit(0).alias("turn"), F.col("entity_id").alias("place"), F.lit(True).alias("kept"),
+    )
+    upserts = _with_times(cleaned, times).select(*entity.FIELDS, entity.SOURCE_FILE, entity.SOURCE_LINE, "at", F.lit(1).alias("turn"), "kept")
+    kind, value = group_key()
+    rows = loaded.unionByName(upserts, allowMissingColumns=True).withColumns({"key_kind": kind, "key_value": value}).where("key_kind is not null")
+    # Rows dealt out by key serve both aggregates.  Those of crowded entities are reduced within tasks before each exchange instead.
+    flagged = validation_flags(rows if crowded else rows.repartition(*KEY), rules)
+    best = F.struct(
+        F.col("place").isNull().alias("no_place"),
+        (-F.col("place")).alias("place"),
+        F.when(F.col("turn") == 1, survivor_sort_key(flagged)).alias("order"),
+        ((F.col("turn") == 0) | F.col("is_valid")).alias("valid"),
+        F.struct(*[F.col(source).alias(name) for source, name in entity.TARGET_COLUMNS]).alias("row"),
+    )
+    states = flagged.groupBy(*KEY, "at", "turn").agg(F.min(best).alias("old"), F.min(F.when(F.col("kept"), best)).alias("new"))
+    last = [F.max_by(f"{name}.row", F.when(F.col(f"{name}.valid"), F.struct("at", "turn"))).alias(name) for name in ("old", "new")]
+    return states.groupBy(*KEY).agg(*last)
+
+
+def corrected_registry(registry: DataFrame, cleaned: DataFrame, withdrawn: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """(key, action, registry columns): every entity's current version without the files in ``withdrawn``.
 
-    They are ``removed`` (with NULL columns) when ``new`` lacks them, else ``restored``.
+    ``action`` is NULL where that is also its version with them, else
+    ``restored``.  Entities that only those files brought are ``removed``, with
+    NULL columns.  An entity's last state is its current version, so no history
+    is built: each row is moved once, and both versions come from it.
     """
-    a, b = (versions.select(*KEY, F.struct(*entity.TARGET_NAMES).alias(name)) for versions, name in ((old, "old"), (new, "new")))
-    changed = a.join(b, list(KEY), "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    action = F.when(F.col("new").isNull(), "removed").otherwise("restored")
-    return changed.select(*KEY, action.alias("action"), *[F.col(f"new.{c}").alias(c) for c in entity.TARGET_NAMES])
+    times = upsert_times(cleaned, withdrawn)
+    states = reduce(DataFrame.unionByName, [_last_states(loaded, rows, times, rules, crowded) for loaded, rows, crowded in _parts(registry, cleaned)])
+    action = F.when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "restored")
+    return states.where("old is not null or new is not null").select(*KEY, action.alias("action"), *[F.col(f"new.{c}").alias(c) for c in entity.TARGET_NAMES])

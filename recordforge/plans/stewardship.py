@@ -134,14 +134,16 @@ def withdraw_failed_loads(spark: SparkSession, tables: str) -> DataFrame:
 
     A file is withdrawn when it has attempts in the load log, but none that
     succeeded.  An entity is ``removed`` when only such files brought it, else ``restored``.
+    The run folder holds the registry in ``part=registry``, beside the keys of removed entities in ``part=removed``.
     """
     registry, cleaned = jobs.registry(spark, tables), jobs.cleaned(spark, tables)
     log = spark.read.parquet(f"{tables}/load_log.parquet")
     withdrawn = log.groupBy("source_file").agg(F.max(F.col("outcome") == "succeeded").alias("done")).where("not done")
-    kept = cleaned.join(withdrawn.select("source_file"), "source_file", "left_anti")
-    corrected = H.registry_history(registry, kept).where("valid_to is null").drop("valid_to")
-    new = spark.read.parquet(write_table(corrected, f"{jobs.run_folder(spark, 'withdraw_failed_loads')}/registry"))
-    return H.corrections(H.registry_history(registry, cleaned).where("valid_to is null"), new)
+    corrected = H.corrected_registry(registry, cleaned, withdrawn)
+    part = F.when(F.col("action") == "removed", "removed").otherwise("registry")
+    entities = corrected.withColumn("part", part)
+    written = write_table(entities, jobs.run_folder(spark, "withdraw_failed_loads"), partition_by=["part"])
+    return spark.read.schema(entities.schema).parquet(written).where("action is not null").drop("part")
 
 
 def settings_impact(

@@ -17,36 +17,19 @@ only the newer changes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge import entity
 from recordforge.operators.clean import clean
-from recordforge.operators.dedup import completeness_score, group_key, keep_best, name_length
+from recordforge.operators.dedup import group_key, keep_best, survivor_sort_key
 from recordforge.operators.rules import quarantine_reasons, validation_flags
 from recordforge.operators.target import map_to_target
 from recordforge.sources.readers import extract_table_schema
 
 
-def survivor_sort_key(df: DataFrame, fields: Sequence[str] = entity.FIELDS) -> Column:
-    """A struct whose ascending order is the survivor order (best first)."""
-    parts = [
-        (-completeness_score(df)).alias("k_score"),
-        F.col("LastUpdate").isNull().alias("k_upd_null"),
-        (-F.unix_date(F.col("LastUpdate"))).alias("k_upd"),
-        (-name_length(F.col(entity.NAME))).alias("k_len"),
-        F.col(entity.ID).isNull().alias("k_id_null"),
-        F.col(entity.ID).alias("k_id"),
-    ]
-    for c in (entity.SOURCE_FILE, entity.SOURCE_LINE, *fields):
-        parts += [F.col(c).isNull().alias(f"k_{c}_null"), F.col(c).alias(f"k_{c}")]
-    return F.struct(*parts)
-
-
 @dataclass(frozen=True)
 class StreamPaths:
     root: str

@@ -186,6 +186,22 @@ def test_withdrawal_copies_no_states(spark):
     assert "ExistingRDD" not in plan
 
 
+def test_withdrawal_moves_each_row_once(spark, monkeypatch):
+    """One exchange brings an entity's rows together, for its version with the files and that without them; crowded entities end alike."""
+    from recordforge.operators import history
+    from recordforge.plans import jobs
+
+    registry, cleaned = jobs.registry(spark, tables("odd")), jobs.cleaned(spark, tables("odd"))
+    withdrawn = cleaned.groupBy("source_file").count().orderBy("source_file").limit(1)
+    ordinary = history.corrected_registry(registry, cleaned, withdrawn)
+    assert ordinary._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key_kind") == 1
+    monkeypatch.setattr(history, "CROWDED_ROWS", 2)
+    monkeypatch.setattr(history, "MANY_FILES", 1)
+    crowded = history.corrected_registry(registry, cleaned, withdrawn)
+    assert sorted(map(str, crowded.collect())) == sorted(map(str, ordinary.collect()))
+    assert ordinary.where("action is not null").count() > 0
+
+
 def test_impact_of_settings(spark):
     from recordforge.plans import jobs
 
