@@ -1,16 +1,15 @@
 """Loading an extract as a stream, so the registry equals the batch result at every restart.
 
-Survivors are kept by Spark's stateful streaming aggregation: per group
-(key kind, key value) the state holds the ``min`` of one struct that encodes
-the survivor order followed by the whole row, so the state is one row per
-group however many rows arrive.  The aggregation runs without a watermark:
-rows late by any amount still update their group.
-
-Each micro-batch's changed groups are flagged and written, idempotently, to
-``changes/batch_id=<id>``; a restart replays the same batch id over the same
-folder.  The registry is read as the latest change per group whose row is
-valid (merge on read), the quarantine as the latest invalid ones plus the
-keyless rows, which a second query appends through the exactly-once file sink.
+Each micro-batch is deduplicated by itself, and its survivors are flagged and
+written, idempotently, to ``changes/batch_id=<id>``; a restart replays the same
+batch id over the same folder.  The best of the batches' survivors is the
+survivor of all rows, whatever the order and split in which they came.  So no
+state is carried from batch to batch, a batch costs what its own rows cost, and
+rows late by any amount still count.
+
+The registry is read as the best change per group whose row is valid (merge on
+read), the quarantine as the best invalid ones plus the keyless rows, which a
+second query appends through the exactly-once file sink.
 ``snapshot`` folds the changes so far into one table, after which reads merge
 only the newer changes.
 """
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordforge.operators.clean import clean
-from recordforge.operators.dedup import group_key, keep_best, survivor_sort_key
+from recordforge.operators.dedup import deduplicate, group_key
 from recordforge.operators.rules import quarantine_reasons, validation_flags
 from recordforge.operators.target import map_to_target
 from recordforge.sources.readers import extract_table_schema
@@ -66,26 +65,14 @@ def start_stream_load(
     paths = StreamPaths(root)
     rows = clean(_source(spark, source_dir, max_files_per_trigger), value_map)
     kind, value = group_key()
-    cols = list(rows.columns)
-    keyed = (
-        rows.where(kind.isNotNull())
-        .select(
-            kind.alias("key_kind"),
-            value.alias("key_value"),
-            F.struct(survivor_sort_key(rows).alias("k"), F.struct(*cols).alias("row")).alias("s"),
-        )
-        .groupBy("key_kind", "key_value")
-        .agg(F.min("s").alias("best"))
-    )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("key_kind", "key_value", "best.row.*")
-        flagged = validation_flags(out)
-        flagged.write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}")
+        survivors = validation_flags(deduplicate(batch)).select(kind.alias("key_kind"), value.alias("key_value"), "*")
+        survivors.write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     q1 = (
-        keyed.writeStream.outputMode("update")
+        rows.where(kind.isNotNull()).writeStream
         .foreachBatch(write_changes)
         .option("checkpointLocation", paths.checkpoint("survivors"))
         .trigger(**trigger)
@@ -128,15 +115,14 @@ def _latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None,
 
 
 def current_survivors(spark: SparkSession, root: str) -> DataFrame:
-    """Latest flagged survivor of every group: the newest snapshot merged with the changes after it."""
+    """The flagged survivor of every group: the newest snapshot merged with the changes after it."""
     snap, upto = _latest_snapshot(spark, root)
     changes = spark.read.parquet(StreamPaths(root).changes).where(F.col("batch_id") > upto)
     if snap is not None:
         changes = snap.withColumn("batch_id", F.lit(upto).cast(changes.schema["batch_id"].dataType)).unionByName(
             changes
         )
-    latest = keep_best(changes, ["key_kind", "key_value"], [F.col("batch_id").desc()])
-    return latest.drop("batch_id")
+    return deduplicate(changes).drop("batch_id")
 
 
 def snapshot(spark: SparkSession, root: str) -> int:

@@ -68,6 +68,18 @@ def test_stream_load_equals_batch_after_restart(spark, scratch_dir):
     assert Counter(load.quarantine(spark, root).collect()) == Counter(batch_quarantine.collect())
 
 
+def test_stream_load_carries_no_state(spark, scratch_dir):
+    """A micro-batch costs what its own rows cost: a better row that came in an earlier batch is found on reading."""
+    better = {"EntityName": "Acme", "EntityType": "Company", "RegistrationNumber": "R1", "Status": "Active"}
+    for k, row in enumerate([better, {**better, "Status": None}]):
+        extract(spark, [row]).coalesce(1).write.parquet(f"{scratch_dir}/src/part_{k}")
+        queries = load.start_stream_load(spark, f"{scratch_dir}/src/*", value_map(spark), f"{scratch_dir}/state")
+        for q in queries:
+            q.awaitTermination()
+        assert all(p["numInputRows"] == 0 or not p["stateOperators"] for q in queries for p in q.recentProgress)
+    assert [r.status for r in load.registry(spark, f"{scratch_dir}/state").collect()] == ["Active"]
+
+
 def test_stream_counts_and_quarantine_survive_restart(spark, scratch_dir):
     rows = arriving_rows(seed=2)
     src, root = f"{scratch_dir}/src", f"{scratch_dir}/state"
