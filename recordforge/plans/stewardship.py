@@ -185,14 +185,24 @@ def field_dependencies(spark: SparkSession, tables: str) -> DataFrame:
     """Find which fields decide others, and write the rows that break the rule with the value usual in their group.
 
     Repeats of a file's line count once.  The search reads the needed values
-    several times, so they are written first.
+    several times, so they are written first.  Over many rows, dependencies
+    are written one after the other, so that only one shuffles the rows at a time.
     """
     out = jobs.run_folder(spark, "field_dependencies")
-    lines = jobs.cleaned(spark, tables).select(*jobs.PROV, *DEPENDENCY_FIELDS).dropDuplicates(list(jobs.PROV))
-    rows = spark.read.parquet(write_table(lines, f"{out}/lines"))
-    found = D.find_dependencies(rows, DEPENDENCY_FIELDS)
-    usual = spark.read.parquet(write_table(D.usual_values(rows, found), f"{out}/usual_values"))
-    write_table(D.exception_rows(rows, found, usual, jobs.PROV), f"{out}/exceptions")
+    with D.brief_shuffles(spark):
+        cleaned = jobs.cleaned(spark, tables).select(*jobs.PROV, *DEPENDENCY_FIELDS)
+        total = jobs.extract(spark, tables).count()
+        for lines in D.slices(cleaned, jobs.PROV, total):
+            write_table(lines.dropDuplicates(list(jobs.PROV)), f"{out}/lines", mode="append")
+        rows = spark.read.parquet(f"{out}/lines")
+        found = D.find_dependencies(rows, DEPENDENCY_FIELDS)
+        step = D.ROWS_PER_SLICE // max(total, 1) + 1
+        groups = [found[k : k + step] for k in range(0, len(found), step)] or [[]]
+        for chosen in groups:
+            write_table(D.usual_values(rows, chosen), f"{out}/usual_values", mode="append")
+        usual = spark.read.parquet(f"{out}/usual_values")
+        for chosen in groups:
+            write_table(D.exception_rows(rows, chosen, usual, jobs.PROV), f"{out}/exceptions", mode="append")
     return spark.createDataFrame(
         [(",".join(d.determinant), d.dependent, d.rows, d.exception_rows) for d in found],
         "determinant string, dependent string, rows bigint, exception_rows bigint",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from conftest import tables
@@ -56,6 +58,33 @@ def test_exceptions_name_the_usual_value(spark):
     assert [tuple(r) for r in broken] == [("f.csv", 32, "StateCode", "CountryCode", "CN", "US")]
 
 
+@pytest.mark.parametrize("common_share", [0.9, 0.1, 0.001])
+def test_common_values_are_counted_like_others(spark, common_share):
+    columns, draw = ["EntityName", "CountryCode", "StateCode", "Status"], random.Random(5)
+    table = []
+    for _ in range(600):
+        state = draw.choice(["CA", "NY", "SGR", None, *map(str, range(40))])
+        name = draw.choice(["Acme", "Acme", None, *map(str, range(150))])
+        status = str(len(f"{name}{state}") % 3) if draw.random() < 0.98 else "x"
+        table.append({"EntityName": name, "StateCode": state, "CountryCode": state and state[:1], "Status": status})
+    expected = all_dependencies({c: [r[c] for r in table] for c in columns}, columns)
+    got = D.find_dependencies(extract(spark, table), columns, common_share=common_share)
+    assert {(d.determinant, d.dependent): (d.rows, d.exception_rows) for d in got} == expected and {len(k[0]) for k in expected} == {1, 2}
+
+
+def test_search_leaves_no_shuffled_rows_on_disk(spark):
+    """Each step's shuffle files go before the next step, and the session's setting for them stays."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before, value = shuffled(), spark.conf.get(setting)
+    D.find_dependencies(jobs.extract(spark, tables("sf0.001")), stewardship.DEPENDENCY_FIELDS)
+    assert not shuffled() - before and spark.conf.get(setting) == value
+
+
 def test_no_rows_have_no_dependencies(spark):
     rows = extract(spark, [])
     assert D.find_dependencies(rows, ["CountryCode", "StateCode", "Status"]) == []
